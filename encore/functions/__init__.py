@@ -2,12 +2,13 @@
 
 from encore.functions.calendar import (
     day_of_week_from_sunday,
+    month_index,
     quarter_index,
     week_start,
     year_month,
     year_quarter,
 )
-from encore.functions.money import line_amount, money_sum
+from encore.functions.money import as_money, line_amount, money_sum, money_total
 from encore.functions.text import full_name
 
 __all__ = [
@@ -15,6 +16,9 @@ __all__ = [
     "full_name",
     "line_amount",
     "money_sum",
+    "money_total",
+    "as_money",
+    "month_index",
     "quarter_index",
     "week_start",
     "year_month",

@@ -28,3 +28,19 @@ def line_amount(price: Column | str = "UnitPrice", quantity: Column | str = "Qua
     p = F.col(price) if isinstance(price, str) else price
     q = F.col(quantity) if isinstance(quantity, str) else quantity
     return p * q
+
+
+def money_total(col: Column | str) -> Column:
+    """Fixed-point sum of the non-NULL amounts, for sums that are summed again.
+
+    Partial totals stay exact when they are later added up, e.g. revenue per
+    customer and then per representative; wrap the last sum in
+    :func:`as_money`.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(MONEY_DECIMAL))
+
+
+def as_money(col: Column | str) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return c.cast("double")
