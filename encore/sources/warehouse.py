@@ -72,6 +72,26 @@ class Warehouse:
         self.drop(side)
         return out
 
+    def overwrite_partitions(self, name: str, df: DataFrame, column: str) -> DataFrame:
+        """Replace only the partitions of ``column`` that ``df`` holds rows for.
+
+        Other partitions keep their rows, so writing one delivery's rows
+        twice leaves one copy: a rerun or a restart after a stop never
+        doubles them.  Returns the whole table read back.
+        """
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(self.path(name))
+        )
+        self._written.add(name.lower())
+        if not self.exists(name):
+            self.spark.catalog.createTable(f"{self.schema}.{name}", path=self.path(name), source="parquet")
+        self.spark.catalog.recoverPartitions(f"{self.schema}.{name}")
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.table(name)
+
     def drop(self, name: str) -> None:
         """Drop the table; its files go too if this warehouse wrote them."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
