@@ -36,3 +36,20 @@ def week_start(ts: Column) -> Column:
     day = F.to_date(ts)
     monday = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
     return F.to_timestamp_ntz(F.date_format(monday, "yyyy-MM-dd"), F.lit("yyyy-MM-dd"))
+
+
+def wall_clock_as_utc(ts: Column) -> Column:
+    """The instant whose UTC wall clock equals a timestamp without time zone.
+
+    Event-time watermarks need instants; reading the wall clock as UTC keeps
+    calendar days intact whatever the session time zone is.
+    """
+    return F.make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+        F.date_part(F.lit("SECOND"), ts), F.lit("UTC"),
+    )
+
+
+def utc_day(instant: Column) -> Column:
+    """Calendar date of an instant in UTC, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
