@@ -104,6 +104,21 @@ def _per_table(tables: list[StagingTable], build) -> Column:
     return expr
 
 
+def _checks_needed(tables: list[StagingTable]):
+    """(position, type) pairs some table converts, and positions with a text limit."""
+    typed, limited = set(), set()
+    for t in tables:
+        for i, c in enumerate(t.columns):
+            if c.dtype in (LONG, DOUBLE, TS):
+                typed.add((i, c.dtype.simpleString()))
+            if c.limit is not None:
+                limited.add(i)
+    return sorted(typed), sorted(limited)
+
+
+_TYPES = {LONG.simpleString(): LONG, DOUBLE.simpleString(): DOUBLE, TS.simpleString(): TS}
+
+
 def parse_landing(lines: DataFrame, tables: list[StagingTable] | None = None) -> DataFrame:
     """Parse the data lines of the staging tables' files in one pass.
 
@@ -111,15 +126,26 @@ def parse_landing(lines: DataFrame, tables: list[StagingTable] | None = None) ->
     ``_v0`` .. ``_v{w-1}`` (w = widest table) and Reason, NULL on a line
     that is accepted.  Lines of files that feed no staging table are left
     out.
+
+    Each line is split once, each field decoded once, and each conversion
+    check made once per position (a check is shared by every table that
+    has that type there); the reason then combines those flags per table.
+    The parsed row leaves through a one-row ``inline`` generator: a filter
+    on Reason cannot be pushed below a generator, so filtering the result
+    never makes Spark repeat the split and checks inside the filter.  The
+    filter on TableName still reaches the scan, so a one-table load only
+    splits its own lines.
     """
     tables = list(tables or STAGING)
     width = max(len(t.columns) for t in tables)
+    typed, limited = _checks_needed(tables)
     mine = data_lines(lines).select(
         "FileName", "LineNumber", "Line", file_table_name(F.col("FileName")).alias("TableName")
     ).where(F.col("TableName").isin([t.name for t in tables]))
     split = mine.select(
         "FileName", "LineNumber", "Line", "TableName", split_fields(F.col("Line")).alias("_raw")
     )
+    values = [f"_v{i}" for i in range(width)]
     decoded = split.select(
         "FileName",
         "LineNumber",
@@ -127,19 +153,22 @@ def parse_landing(lines: DataFrame, tables: list[StagingTable] | None = None) ->
         "TableName",
         (F.concat_ws(",", "_raw") == F.col("Line")).alias("_syntax_ok"),
         F.size("_raw").alias("_fields"),
-        *[decode_field(F.get(F.col("_raw"), i)).alias(f"_v{i}") for i in range(width)],
+        *[decode_field(F.get(F.col("_raw"), i)).alias(v) for i, v in enumerate(values)],
+    )
+    flags = decoded.select(
+        "*",
+        *[convert_field(F.col(f"_v{i}"), _TYPES[name])[1].alias(f"_bad_{name}_{i}") for i, name in typed],
+        *[F.length(F.col(f"_v{i}")).alias(f"_len{i}") for i in limited],
     )
 
     def type_fail(t: StagingTable) -> Column:
-        return _any([convert_field(F.col(f"_v{i}"), c.dtype)[1] for i, c in enumerate(t.columns)])
+        return _any(
+            [F.col(f"_bad_{c.dtype.simpleString()}_{i}") for i, c in enumerate(t.columns) if c.dtype in (LONG, DOUBLE, TS)]
+        )
 
     def length_fail(t: StagingTable) -> Column:
         return _any(
-            [
-                F.coalesce(F.length(F.col(f"_v{i}")) > c.limit, F.lit(False))
-                for i, c in enumerate(t.columns)
-                if c.limit is not None
-            ]
+            [F.coalesce(F.col(f"_len{i}") > c.limit, F.lit(False)) for i, c in enumerate(t.columns) if c.limit is not None]
         )
 
     reason = (
@@ -148,14 +177,8 @@ def parse_landing(lines: DataFrame, tables: list[StagingTable] | None = None) ->
         .when(_per_table(tables, type_fail), F.lit("type"))
         .when(_per_table(tables, length_fail), F.lit("length"))
     )
-    return decoded.select(
-        "FileName",
-        "LineNumber",
-        "Line",
-        "TableName",
-        *[f"_v{i}" for i in range(width)],
-        reason.alias("Reason"),
-    )
+    row = F.struct(*[F.col(v) for v in values], reason.alias("Reason"))
+    return flags.select("FileName", "LineNumber", "Line", "TableName", F.inline(F.array(row)))
 
 
 def typed_rows(parsed: DataFrame, table: StagingTable, with_position: bool = False) -> DataFrame:
