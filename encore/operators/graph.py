@@ -108,16 +108,24 @@ def pagerank(
     edges: DataFrame,
     vertex: str = "Vertex",
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_rounds: int = 500,
+    tolerance: float = 1e-10,
+    max_rounds: int = 1000,
+    steps_per_checkpoint: int = 10,
 ) -> DataFrame:
     """PageRank over weighted undirected links (A, B, Weight).
 
     rank(v) = (1-d)/N + d * (sum over neighbours u of rank(u) * w(u,v) / W(u)
     + D/N), where W(u) sums u's weights and D is the rank held by vertices
-    without links.  Power iteration from the uniform vector stops when the
-    L1 change of a round is below ``tolerance``; the error left is then at
-    most ``tolerance * d / (1 - d)``.
+    without links.
+
+    With uniform teleport and uniform redistribution of the dangling rank,
+    the ranks are the solution y of y = (1-d)/N + d * sum_u y(u) w(u,v)/W(u)
+    (dangling vertices simply lose their share) divided by its sum.  That
+    iteration needs no global value per step, so several steps run as one
+    plan, each reading the previous step once, and only every
+    ``steps_per_checkpoint`` steps the vector is written to the checkpoint
+    folder and its L1 change measured.  Iteration stops when that change is
+    below ``tolerance``.
     """
     both = edges.select(F.col("A").alias("_src"), F.col("B").alias("_dst"), F.col("Weight").alias("_w")).unionByName(
         edges.select(F.col("B").alias("_src"), F.col("A").alias("_dst"), F.col("Weight").alias("_w"))
@@ -126,37 +134,36 @@ def pagerank(
     transitions = materialize(
         both.join(out_weight, "_src").select("_src", "_dst", (F.col("_w") / F.col("_out")).alias("_p")).repartition("_src")
     )
-    verts = vertices.select(F.col(vertex).alias("_v")).distinct()
-    verts = materialize(
-        verts.join(out_weight.select(F.col("_src").alias("_v"), F.lit(True).alias("_linked")), "_v", "left").select(
-            "_v", F.coalesce("_linked", F.lit(False)).alias("_linked")
-        )
-    )
+    verts = materialize(vertices.select(F.col(vertex).alias("_v")).distinct())
     n = verts.count()
     if n == 0:
         return verts.select(F.col("_v").alias(vertex), F.lit(0.0).alias("Rank"))
-    ranks = materialize(verts.select("_v", "_linked", F.lit(1.0 / n).alias("_rank")))
-    dangling = ranks.where(~F.col("_linked")).agg(F.sum("_rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        incoming = (
-            transitions.join(ranks.select(F.col("_v").alias("_src"), "_rank"), "_src")
-            .groupBy(F.col("_dst").alias("_v"))
-            .agg(F.sum(F.col("_rank") * F.col("_p")).alias("_in"))
+    teleport = (1.0 - damping) / n
+    zeros = verts.select("_v", F.lit(0.0).alias("_c"))
+
+    def step(y: DataFrame) -> DataFrame:
+        flow = transitions.join(y.select(F.col("_v").alias("_src"), "_y"), "_src").select(
+            F.col("_dst").alias("_v"), (F.col("_y") * F.col("_p")).alias("_c")
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(incoming, "_v", "left").select(
-            "_v",
-            "_linked",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("_rank"),
-            F.col("_rank").alias("_old"),
+        return (
+            flow.unionByName(zeros)
+            .groupBy("_v")
+            .agg((F.lit(teleport) + F.lit(damping) * F.sum("_c")).alias("_y"))
+        )
+
+    y = materialize(verts.select("_v", F.lit(1.0 / n).alias("_y")))
+    for _ in range(0, max_rounds, steps_per_checkpoint):
+        nxt = y
+        for _ in range(steps_per_checkpoint):
+            nxt = step(nxt)
+        nxt = materialize(nxt)
+        change = (
+            nxt.join(y.select("_v", F.col("_y").alias("_prev")), "_v")
+            .agg(F.sum(F.abs(F.col("_y") - F.col("_prev"))))
+            .first()[0]
         )
-        new = materialize(new)
-        stats = new.agg(
-            F.sum(F.abs(F.col("_rank") - F.col("_old"))).alias("delta"),
-            F.sum(F.when(~F.col("_linked"), F.col("_rank")).otherwise(F.lit(0.0))).alias("dangling"),
-        ).first()
-        ranks = new.select("_v", "_linked", "_rank")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tolerance:
+        y = nxt
+        if change < tolerance:
             break
-    return ranks.select(F.col("_v").alias(vertex), F.col("_rank").alias("Rank"))
+    total = y.agg(F.sum("_y")).first()[0]
+    return y.select(F.col("_v").alias(vertex), (F.col("_y") / F.lit(total)).alias("Rank"))
