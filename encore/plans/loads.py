@@ -26,6 +26,7 @@ from encore.sources.landing import (
     rejected_lines,
     typed_rows,
 )
+from encore.session import materialize
 from encore.sources.tables import Store
 from encore.sources.warehouse import Warehouse
 
@@ -61,13 +62,13 @@ def load_table(lines: DataFrame, table: StagingTable, warehouse: Warehouse) -> D
 def load_staging(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Reset and load all eleven staging tables; accepted and rejected per table.
 
-    The landing lines are parsed once per table write (each write keeps
-    only its own files before splitting lines) and once for the
-    quarantine, which holds every rejected line with its reason.
+    The landing lines are parsed once and the parsed lines checkpointed to
+    the shared checkpoint folder; the eleven table writes and the
+    quarantine then read that copy instead of splitting every line again.
     """
     for t in STAGING:
         warehouse.reset(t.name, t.schema)
-    parsed = parse_landing(lines)
+    parsed = materialize(parse_landing(lines))
     for t in STAGING:
         warehouse.append(t.name, typed_rows(parsed, t))
     rejects = warehouse.replace(
