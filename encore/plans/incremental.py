@@ -52,10 +52,17 @@ def upsert_customers(customers: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def new_rows(base_ids: DataFrame, batch: DataFrame, table: StagingTable) -> DataFrame:
-    """Batch rows whose id is set and unknown, the earliest line per id."""
+    """Batch rows whose id is set and unknown, the earliest line per id.
+
+    The known ids are first cut down to the ids of the batch with a semi
+    join, whose small side (the batch) the planner can broadcast, so the
+    large table is scanned but not shuffled; the anti join then runs
+    between two small sets.
+    """
     key = table.columns[0].name
     first = _pick(batch.where(F.col(key).isNotNull()), key, table.column_names, latest=False)
-    return first.join(base_ids.select(key), key, "left_anti")
+    known = base_ids.select(key).join(first.select(key), key, "left_semi")
+    return first.join(known, key, "left_anti")
 
 
 def _present_ids(base: DataFrame, warehouse: Warehouse, appended: str, key: str, deliveries: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Long iterative plans and sorted rankings cut their lineage with reliable
 checkpoints, and streaming jobs keep their progress next to them.  Both go
 under the folder the cluster names in ``spark.checkpoint.dir``; the
-library never picks a machine-local folder of its own.
+library never picks a machine-local temporary folder of its own.
 """
 
 from __future__ import annotations
@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, from ``spark.checkpoint.dir``."""
+    """The folder for checkpoints and job state.
+
+    ``spark.checkpoint.dir`` when the cluster names one, else the folder the
+    SparkContext already checkpoints to.  Only when neither is set, a
+    ``_checkpoints`` folder inside the session's warehouse folder, which
+    every executor can reach because the warehouse tables live there.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext's checkpoints at ``spark.checkpoint.dir`` if unset."""
+    """Point the SparkContext's checkpoints at :func:`checkpoint_root` if unset."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
