@@ -126,3 +126,47 @@ def test_counts_add_up(spark):
     for r in data:
         if r["t"] in counts:
             assert sum(counts[r["t"]]) == r["count"]
+
+
+def test_more_loader_cases(spark):
+    from encore.schemas import INVOICE, MEDIA_TYPE
+
+    header = ",".join(INVOICE.column_names)
+    good = "1,2,2021-02-28 10:00:00,a,b,c,NO,1,1.5"
+    rows = [
+        # A made-up delivery spread over two folders, with odd values.
+        ("d1/Invoice.csv", 1, "some,other,header,names"),
+        ("d1/Invoice.csv", 2, good),
+        ("d1/Invoice.csv", 3, "2,2,2021-02-30 10:00:00,a,b,c,NO,1,1.5"),  # no such day
+        ("d1/Invoice.csv", 4, "3,2,2021-02-28,a,b,c,NO,1,1.5"),  # date without time
+        ("d1/Invoice.csv", 5, "4,2,2021-02-28 10:00:00,a,b,c,NO,1,abc"),  # not a number
+        ("d1/Invoice.csv", 6, "5,2,2021-02-28 10:00:00,a,b,c,NO,1, 2.5 "),  # spaces around a number
+        ("d1/Invoice.csv", 7, "6,2,2021-02-28 10:00:00," + "x" * 10_000 + ",b,c,NO,1,1.5"),  # very long text
+        ("d1/Invoice.csv", 8, "7,2,2021-02-28 10:00:00," + "y" * 200 + ",b,c,NO,1,1.5"),  # exactly at the limit
+        ("d1/Invoice.csv", 9, ""),
+        ("d2/Invoice.csv", 1, header),
+        ("d2/Invoice.csv", 2, "8,2,2021-03-01 00:00:00,a,b,c,SK,1,-1e2"),
+        ("d3/Invoice.csv", 1, header),  # a file with only its header
+        ("d3/MediaType.csv", 1, "MediaTypeId,Name"),
+        ("d3/MediaType.csv", 2, "1," + "m" * 101),  # over the shorter limit of media type names
+    ]
+    lines = spark.createDataFrame(rows, "FileName string, LineNumber long, Line string")
+    parsed = {(r["FileName"], r["LineNumber"]): r["Reason"] for r in landing.parse_landing(lines).collect()}
+    assert parsed == {
+        ("d1/Invoice.csv", 2): None,
+        ("d1/Invoice.csv", 3): "type",
+        ("d1/Invoice.csv", 4): "type",
+        ("d1/Invoice.csv", 5): "type",
+        ("d1/Invoice.csv", 6): None,
+        ("d1/Invoice.csv", 7): "length",
+        ("d1/Invoice.csv", 8): None,
+        ("d2/Invoice.csv", 2): None,
+        ("d3/MediaType.csv", 2): "length",
+    }
+    totals = {r["InvoiceId"]: r["Total"] for r in landing.accepted_rows(lines, INVOICE).collect()}
+    assert totals == {1: 1.5, 5: 2.5, 7: 1.5, 8: -100.0}
+    counts = {r["TableName"]: (r["Accepted"], r["Rejected"]) for r in landing.load_counts(lines).collect()}
+    assert counts["Invoice"] == (4, 4)
+    assert counts["MediaType"] == (0, 1)
+    assert counts["Track"] == (0, 0)  # no file at all
+    assert landing.accepted_rows(lines, MEDIA_TYPE).count() == 0
