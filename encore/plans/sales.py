@@ -29,7 +29,7 @@ from encore.functions import (
     year_quarter,
 )
 from encore.operators.ordering import keys_asc, measure_desc, top_k
-from encore.plans.dashboard import album_units
+from encore.plans.dashboard import album_units, albums_with_artist
 from encore.sources.tables import Store
 
 
@@ -224,12 +224,15 @@ def top_tracks(invoice_line: DataFrame, track: DataFrame, k: int = 20) -> DataFr
 
 
 def _artist_sales(invoice_line: DataFrame, track: DataFrame, album: DataFrame, artist: DataFrame, *buckets: str):
-    return (
+    """Lines, Units and Revenue per bucket and artist row, summed per track and
+    per album on the way so each join meets one row per track or album."""
+    per_album = (
         track_sales(invoice_line, *buckets)
         .join(track.select("TrackId", "AlbumId"), "TrackId")
-        .join(album.select("AlbumId", "ArtistId"), "AlbumId")
-        .join(artist.select("ArtistId", F.col("Name").alias("Artist")), "ArtistId")
+        .groupBy(*buckets, "AlbumId")
+        .agg(F.sum("Lines").alias("Lines"), F.sum("Units").alias("Units"), F.sum("Revenue").alias("Revenue"))
     )
+    return per_album.join(albums_with_artist(album, artist), "AlbumId")
 
 
 def top_artists_by_revenue(

@@ -48,7 +48,10 @@ def dim_track(
     ar = artist.select("ArtistId", F.col("Name").alias("ArtistName"))
     mt = media_type.select("MediaTypeId", F.col("Name").alias("MediaTypeName"))
     g = genre.select("GenreId", F.col("Name").alias("GenreName"))
-    joined = t.join(al, "AlbumId").join(ar, "ArtistId").join(mt, "MediaTypeId").join(g, "GenreId")
+    # The fixed-size lookups go first: they drop tracks without a media type
+    # or genre before any shuffle.  Album and artist are joined to each other
+    # first, so the track rows are shuffled once, on AlbumId.
+    joined = t.join(mt, "MediaTypeId").join(g, "GenreId").join(al.join(ar, "ArtistId"), "AlbumId")
     return joined.select(
         "TrackId", "Name", "AlbumTitle", "ArtistName", "MediaTypeName", "GenreName",
         "Composer", "Milliseconds", "Bytes",
