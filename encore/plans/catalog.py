@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.graph import co_occurrence
 from encore.sources.tables import Store
 
 # Characters that separate names in a composer list.
@@ -98,6 +99,28 @@ def media_type_storage(track: DataFrame, media_type: DataFrame) -> DataFrame:
     )
 
 
+def playlist_overlap(playlist_track: DataFrame) -> DataFrame:
+    """Pairs of playlists sharing tracks, with the shared count and Jaccard similarity.
+
+    Each track is a basket of the playlists holding it, so the pairs come
+    from the co-occurrence operator (large baskets split over a grid); the
+    sizes of the two playlists are joined on by id.
+    """
+    members = playlist_track.where(F.col("PlaylistId").isNotNull() & F.col("TrackId").isNotNull())
+    shared = co_occurrence(members, "TrackId", "PlaylistId")
+    sizes = members.select("PlaylistId", "TrackId").distinct().groupBy("PlaylistId").agg(
+        F.count(F.lit(1)).alias("_size")
+    )
+    a = sizes.select(F.col("PlaylistId").alias("A"), F.col("_size").alias("_a"))
+    b = sizes.select(F.col("PlaylistId").alias("B"), F.col("_size").alias("_b"))
+    return shared.join(a, "A").join(b, "B").select(
+        F.col("A").alias("PlaylistA"),
+        F.col("B").alias("PlaylistB"),
+        F.col("Baskets").alias("SharedTracks"),
+        (F.col("Baskets") / (F.col("_a") + F.col("_b") - F.col("Baskets"))).alias("Jaccard"),
+    )
+
+
 UNSOLD_TRACKS_SQL = """
 SELECT TrackId, Name FROM track t
 WHERE NOT EXISTS (SELECT 1 FROM invoice_line l WHERE l.TrackId = t.TrackId)
@@ -141,6 +164,22 @@ FROM media_type m LEFT JOIN track t ON t.MediaTypeId = m.MediaTypeId GROUP BY m.
 """
 
 
+PLAYLIST_OVERLAP_SQL = """
+WITH m AS (SELECT DISTINCT PlaylistId, TrackId FROM playlist_track WHERE PlaylistId IS NOT NULL AND TrackId IS NOT NULL),
+s AS (SELECT PlaylistId, COUNT(*) AS n FROM m GROUP BY PlaylistId),
+p AS (
+  SELECT a.PlaylistId AS PlaylistA, b.PlaylistId AS PlaylistB, COUNT(*) AS SharedTracks
+  FROM m a JOIN m b ON a.TrackId = b.TrackId AND a.PlaylistId < b.PlaylistId GROUP BY 1, 2
+)
+SELECT p.PlaylistA, p.PlaylistB, p.SharedTracks, p.SharedTracks / (sa.n + sb.n - p.SharedTracks) AS Jaccard
+FROM p JOIN s sa ON sa.PlaylistId = p.PlaylistA JOIN s sb ON sb.PlaylistId = p.PlaylistB
+"""
+
+
+def run_playlist_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return playlist_overlap(Store(spark, root).playlist_track)
+
+
 def run_unsold_tracks(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return unsold_tracks(s.track, s.invoice_line)

@@ -424,6 +424,26 @@ def invoice_reconciliation(invoice: DataFrame, invoice_line: DataFrame) -> DataF
     )
 
 
+def invoice_size_distribution(invoice: DataFrame, invoice_line: DataFrame) -> DataFrame:
+    """How many invoices have n distinct lines, n = 0, 1, 2, ...
+
+    The basket sizes that drive the cost of co-purchase pairs.
+    """
+    per_invoice = (
+        invoice_line.where(F.col("InvoiceId").isNotNull())
+        .select("InvoiceId", "InvoiceLineId")
+        .distinct()
+        .groupBy("InvoiceId")
+        .agg(F.count("InvoiceLineId").alias("_lines"))
+    )
+    return (
+        invoice.select("InvoiceId")
+        .join(per_invoice, "InvoiceId", "left")
+        .groupBy(F.coalesce("_lines", F.lit(0)).alias("Lines"))
+        .agg(F.count(F.lit(1)).alias("Invoices"))
+    )
+
+
 # -- reference SQL, over views named after the staging tables ------------------
 
 REVENUE_BY_MONTH_SQL = """
@@ -627,6 +647,14 @@ SELECT InvoiceId, Total, LineTotal, Lines, Total - LineTotal AS Difference FROM
 WHERE Total IS NULL OR LineTotal IS NULL OR round(Total, 2) <> round(LineTotal, 2)
 """
 
+INVOICE_SIZE_DISTRIBUTION_SQL = """
+WITH l AS (
+  SELECT InvoiceId, COUNT(DISTINCT InvoiceLineId) AS n FROM invoice_line WHERE InvoiceId IS NOT NULL GROUP BY InvoiceId
+)
+SELECT COALESCE(l.n, 0) AS Lines, COUNT(*) AS Invoices
+FROM invoice i LEFT JOIN l ON i.InvoiceId = l.InvoiceId GROUP BY 1
+"""
+
 
 # -- runners -------------------------------------------------------------------
 
@@ -724,3 +752,8 @@ def run_playlist_sales(spark: SparkSession, root: str) -> DataFrame:
 def run_invoice_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return invoice_reconciliation(s.invoice, s.invoice_line)
+
+
+def run_invoice_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return invoice_size_distribution(s.invoice, s.invoice_line)

@@ -24,6 +24,7 @@ CASES = [
     (c.run_playlist_summary, c.PLAYLIST_SUMMARY_SQL),
     (c.run_composer_credits, c.COMPOSER_CREDITS_SQL),
     (c.run_media_type_storage, c.MEDIA_TYPE_STORAGE_SQL),
+    (c.run_playlist_overlap, c.PLAYLIST_OVERLAP_SQL),
     (q.run_orphan_references, q.ORPHAN_REFERENCES_SQL),
     (q.run_duplicate_rows_report, q.DUPLICATE_ROWS_REPORT_SQL),
     (q.run_conflicting_keys, q.CONFLICTING_KEYS_SQL),

@@ -28,6 +28,7 @@ CASES = [
     (s.run_price_drift, s.PRICE_DRIFT_SQL),
     (s.run_playlist_sales, s.PLAYLIST_SALES_SQL),
     (s.run_invoice_reconciliation, s.INVOICE_RECONCILIATION_SQL),
+    (s.run_invoice_size_distribution, s.INVOICE_SIZE_DISTRIBUTION_SQL),
 ]
 
 
