@@ -8,6 +8,8 @@ library never picks a machine-local temporary folder of its own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,9 +37,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 
-    Used where later steps must see exactly the same partitions (a global
-    ranking) or where an iterative plan would otherwise grow without bound.
-    Survives the loss of executors, unlike a local checkpoint.
+    Used where later steps must see exactly the same rows and partitions (a
+    global ranking) or where an iterative plan would otherwise grow without
+    bound.  The rows are written once as Parquet to a new folder under
+    :func:`checkpoint_root` and read back, so the plan that follows starts
+    from files every executor can reach: a lost executor costs a re-read,
+    not a recomputation, and later reads prune columns and push filters.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

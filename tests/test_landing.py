@@ -14,7 +14,8 @@ from tests.conftest import data_dir, rows_match
 
 PROBE = StagingTable("Probe", "probe", (Column("id", LONG), Column("name", TEXT, 20), Column("n", LONG)))
 
-# (line, expected outcome): a tuple of values or a reject reason.
+# Made-up lines for the test, several deliberately broken: (line, expected
+# outcome), a tuple of values or a reject reason.
 CASES = [
     ('1,"a, b",1', (1, "a, b", 1)),
     ('2,"say ""hi"", ok",2', (2, 'say "hi", ok', 2)),
