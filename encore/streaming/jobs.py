@@ -63,7 +63,7 @@ def landing_ingest_stream(spark: SparkSession, source: str, max_files: int | Non
         .start()
     )
     drain(query)
-    counts = read_output(spark, f"{folder}/counts", COUNTS.add(StructField(BATCH, LongType())))
+    counts = read_output(spark, f"{folder}/counts", StructType([*COUNTS.fields, StructField(BATCH, LongType())]))
     totals = counts.groupBy("TableName").agg(F.sum("Accepted").alias("_a"), F.sum("Rejected").alias("_r"))
     names = spark.createDataFrame([(t.name,) for t in STAGING], "TableName string")
     return names.join(totals, "TableName", "left").select(
@@ -76,23 +76,38 @@ def landing_ingest_stream(spark: SparkSession, source: str, max_files: int | Non
 def dedup_invoice_lines_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Store each invoice line once, however its copies spread over batches.
 
-    ``dropDuplicates`` keeps the ids seen in the streaming state (saved with
-    the checkpoint), and the file sink commits each batch exactly once.
+    Copies of a line are identical, so each micro-batch is first reduced
+    with ``distinct()``: the map-side partial aggregate collapses copies
+    before any shuffle, even when one line's copies are a third of the
+    batch.  The batch's ids are then checked against the lines stored by
+    earlier batches (the stored ids are first cut down to the batch's ids
+    with a semi join, so the history is scanned but not shuffled), and the
+    new lines are written as the batch's own partition.  A replayed batch
+    ignores its own earlier partition and overwrites it.
     """
     folder = job_folder(spark, "dedup_invoice_lines", source)
-    lines = read_stream(spark, source, INVOICE_LINE.schema, max_files)
+    out = f"{folder}/output"
+    stored_schema = StructType([*INVOICE_LINE.schema.fields, StructField(BATCH, LongType())])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where(F.col("InvoiceLineId").isNotNull()).distinct()
+        # Copies are identical, so one row per id remains; should two rows
+        # share an id, the smallest row is kept.
+        lines = lines.groupBy("InvoiceLineId").agg(F.min(F.struct(*INVOICE_LINE.column_names)).alias("_r")).select("_r.*")
+        earlier = read_output(spark, out, stored_schema).where(F.col(BATCH) != batch_id).select("InvoiceLineId")
+        seen = earlier.join(lines.select("InvoiceLineId"), "InvoiceLineId", "left_semi")
+        fresh = lines.join(seen, "InvoiceLineId", "left_anti")
+        write_batch_partition(fresh, out, batch_id)
+
     query = (
-        lines.where(F.col("InvoiceLineId").isNotNull())
-        .dropDuplicates(["InvoiceLineId"])
-        .writeStream.format("parquet")
-        .option("path", f"{folder}/output")
+        read_stream(spark, source, INVOICE_LINE.schema, max_files)
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     drain(query)
-    return read_output(spark, f"{folder}/output", INVOICE_LINE.schema)
+    return read_output(spark, out, stored_schema).select(*INVOICE_LINE.column_names)
 
 
 def revenue_by_country_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
