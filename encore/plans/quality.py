@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from encore.operators.ranking import with_prefix_max
 from encore.schemas import BY_STORED, TEXT
 from encore.sources.tables import Store
 
@@ -157,6 +158,22 @@ def country_name_variants(invoice: DataFrame, customer: DataFrame) -> DataFrame:
     )
 
 
+def late_invoices(invoice: DataFrame) -> DataFrame:
+    """Invoices dated before some invoice with a lower id: late deliveries.
+
+    LatestEarlierDate is the latest InvoiceDate among all invoices with a
+    smaller InvoiceId, and LagDays how far (in days with fractions) this
+    invoice's date lies before it.  Found with a distributed running
+    maximum in id order.
+    """
+    dated = invoice.where(F.col("InvoiceId").isNotNull()).select("InvoiceId", "InvoiceDate")
+    with_prev = with_prefix_max(dated, "InvoiceId", "InvoiceDate", "LatestEarlierDate")
+    lag = F.timestamp_diff("MICROSECOND", F.col("InvoiceDate"), F.col("LatestEarlierDate")) / F.lit(86_400_000_000.0)
+    return with_prev.where(F.col("InvoiceDate") < F.col("LatestEarlierDate")).select(
+        "InvoiceId", "InvoiceDate", "LatestEarlierDate", lag.alias("LagDays")
+    )
+
+
 def _tables(store: Store) -> dict[str, DataFrame]:
     return {name: store.table(name) for name in TABLES}
 
@@ -213,6 +230,22 @@ WHERE Normalised IN (SELECT Normalised FROM g GROUP BY Normalised HAVING COUNT(*
 """
 
 
+LATE_INVOICES_SQL = """
+WITH w AS (
+  SELECT InvoiceId, InvoiceDate,
+         MAX(InvoiceDate) OVER (ORDER BY InvoiceId ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS LatestEarlierDate
+  FROM invoice WHERE InvoiceId IS NOT NULL
+)
+SELECT InvoiceId, InvoiceDate, LatestEarlierDate,
+       (epoch_us(LatestEarlierDate) - epoch_us(InvoiceDate)) / 86400000000.0 AS LagDays
+FROM w WHERE InvoiceDate < LatestEarlierDate
+"""
+
+
+def run_late_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return late_invoices(Store(spark, root).invoice)
+
+
 def run_orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return orphan_references(_tables(Store(spark, root)))
 

@@ -30,6 +30,7 @@ CASES = [
     (q.run_conflicting_keys, q.CONFLICTING_KEYS_SQL),
     (q.run_null_profile, q.NULL_PROFILE_SQL),
     (q.run_country_name_variants, q.COUNTRY_NAME_VARIANTS_SQL),
+    (q.run_late_invoices, q.LATE_INVOICES_SQL),
 ]
 
 

@@ -40,3 +40,8 @@ def test_scans_read_only_needed_columns(spark):
     df = dashboard.report_revenue_by_country(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<BillingCountry:string,Total:double>" in plan
+
+
+@pytest.mark.parametrize("run", [sales.run_top_albums_per_genre])
+def test_top_per_group_limits_each_task(spark, run):
+    assert "WindowGroupLimit" in _plan(run(spark, data_dir("sf0.001")))
