@@ -86,8 +86,8 @@ def append_new(
     deliveries = batch.select(delivery_of(F.col("FileName")).alias("Delivery")).distinct()
     present = _present_ids(base, warehouse, appended, key, deliveries)
     fresh = materialize(new_rows(present, batch, table))
-    written = warehouse.overwrite_partitions(appended, fresh, "Delivery")
-    return written.join(deliveries, "Delivery", "left_semi")
+    warehouse.overwrite_partitions(appended, fresh, "Delivery")
+    return fresh
 
 
 def run_upsert_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -95,8 +95,9 @@ def run_upsert_customers(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark)
     lines = s.landing_line
     wh.replace(quarantine_name(CUSTOMER), rejected_lines(lines, [CUSTOMER]))
-    merged = upsert_customers(s.customer, accepted_rows(lines, CUSTOMER, with_position=True))
-    return wh.replace_with(CUSTOMER.name, merged)
+    merged = materialize(upsert_customers(s.customer, accepted_rows(lines, CUSTOMER, with_position=True)))
+    wh.replace(CUSTOMER.name, merged)
+    return merged
 
 
 def run_append_new_invoices(spark: SparkSession, root: str) -> DataFrame:

@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 
 from encore.plans import dashboard, star
 from encore.schemas import BY_NAME, DASHBOARD_REPORTS, STAGING, STAR_TABLES, StagingTable
-from encore.sources.landing import (
-    accepted_rows,
-    file_table_name,
-    parse_landing,
-    rejected_lines,
-    typed_rows,
-)
+from encore.sources.landing import parse_landing, rejected_lines, typed_rows
 from encore.session import materialize
 from encore.sources.tables import Store
 from encore.sources.warehouse import Warehouse
@@ -37,52 +31,58 @@ def quarantine_name(table: StagingTable) -> str:
     return f"{table.name}_rejects"
 
 
-def _row_counts(warehouse: Warehouse, names, label: str, count_col: str) -> DataFrame:
-    parts = [
-        warehouse.table(n).agg(F.count(F.lit(1)).alias(count_col)).select(
-            F.lit(n).alias(label), F.col(count_col)
-        )
-        for n in names
-    ]
-    return reduce(DataFrame.unionByName, parts)
+def _counted(spark, label: str, count_col: str, counts: list[tuple[str, int]]) -> DataFrame:
+    """A small frame of per-table counts taken right after the writes.
+
+    The counts are read before anything else can change the tables (a full
+    refresh drops staging right after), so the returned frame does not
+    depend on the tables staying as they are.
+    """
+    return spark.createDataFrame(counts, f"{label} string, {count_col} bigint")
 
 
 def load_table(lines: DataFrame, table: StagingTable, warehouse: Warehouse) -> DataFrame:
     """Reset one staging table and load its landing files into it.
 
-    Accepted rows are appended to the empty table; rejected lines replace
-    the table's quarantine.  Returns the staging table read back.
+    The table's lines are parsed once and the parse is kept in the
+    checkpoint folder; accepted rows are appended to the emptied table and
+    rejected lines replace the table's quarantine.  Returns the accepted
+    rows, read from that kept parse.
     """
+    parsed = materialize(parse_landing(lines, [table]))
     warehouse.reset(table.name, table.schema)
-    warehouse.append(table.name, accepted_rows(lines, table))
-    warehouse.replace(quarantine_name(table), rejected_lines(lines, [table]))
-    return warehouse.table(table.name)
+    warehouse.append(table.name, typed_rows(parsed, table))
+    warehouse.replace(
+        quarantine_name(table),
+        parsed.where(F.col("Reason").isNotNull()).select("FileName", "LineNumber", "Line", "Reason"),
+    )
+    return typed_rows(parsed, table)
 
 
 def load_staging(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Reset and load all eleven staging tables; accepted and rejected per table.
 
-    The landing lines are parsed once and the parsed lines checkpointed to
-    the shared checkpoint folder; the eleven table writes and the
-    quarantine then read that copy instead of splitting every line again.
+    The landing lines are parsed once and the parse kept in the checkpoint
+    folder; the eleven table writes, the quarantine and the counts all read
+    that copy instead of splitting every line again.
     """
     for t in STAGING:
         warehouse.reset(t.name, t.schema)
     parsed = materialize(parse_landing(lines))
     for t in STAGING:
         warehouse.append(t.name, typed_rows(parsed, t))
-    rejects = warehouse.replace(
+    warehouse.replace(
         REJECTS_TABLE,
         parsed.where(F.col("Reason").isNotNull()).select("FileName", "LineNumber", "Line", "Reason"),
     )
-    accepted = _row_counts(warehouse, [t.name for t in STAGING], "TableName", "Accepted")
-    rejected = rejects.groupBy(file_table_name(F.col("FileName")).alias("TableName")).agg(
-        F.count(F.lit(1)).alias("Rejected")
+    counts = parsed.groupBy("TableName").agg(
+        F.count_if(F.col("Reason").isNull()).alias("_a"), F.count_if(F.col("Reason").isNotNull()).alias("_r")
     )
-    return accepted.join(rejected, "TableName", "left").select(
+    names = lines.sparkSession.createDataFrame([(t.name,) for t in STAGING], "TableName string")
+    return names.join(counts, "TableName", "left").select(
         "TableName",
-        F.col("Accepted").cast("bigint").alias("Accepted"),
-        F.coalesce("Rejected", F.lit(0)).cast("bigint").alias("Rejected"),
+        F.coalesce("_a", F.lit(0)).cast("bigint").alias("Accepted"),
+        F.coalesce("_r", F.lit(0)).cast("bigint").alias("Rejected"),
     )
 
 
@@ -102,9 +102,10 @@ def build_star(tables: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
         "dim_date": lambda: star.dim_date(tables["invoice"]),
         "fact_invoiceline": lambda: star.fact_invoiceline(tables["invoice_line"]),
     }
+    counts = []
     for name in STAR_TABLES:
-        warehouse.replace(name, builders[name]())
-    return _row_counts(warehouse, STAR_TABLES, "TableName", "RowCount")
+        counts.append((name, warehouse.replace(name, builders[name]()).count()))
+    return _counted(warehouse.spark, "TableName", "RowCount", counts)
 
 
 def publish(tables: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
@@ -122,9 +123,10 @@ def publish(tables: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
         ),
         "revenue_by_quarter": lambda: dashboard.revenue_by_quarter(tables["invoice"]),
     }
+    counts = []
     for name in DASHBOARD_REPORTS:
-        warehouse.replace(name, reports[name]())
-    return _row_counts(warehouse, DASHBOARD_REPORTS, "ReportName", "RowCount")
+        counts.append((name, warehouse.replace(name, reports[name]()).count()))
+    return _counted(warehouse.spark, "ReportName", "RowCount", counts)
 
 
 def drop_staging(warehouse: Warehouse) -> None:
@@ -153,8 +155,9 @@ def run_load_staging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_load_rejects(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark)
-    return wh.replace(REJECTS_TABLE, rejected_lines(Store(spark, root).landing_line))
+    rejects = materialize(rejected_lines(Store(spark, root).landing_line))
+    Warehouse(spark).replace(REJECTS_TABLE, rejects)
+    return rejects
 
 
 def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -195,10 +198,12 @@ run_load_track = _load_one("Track")
 
 def _replace_star(name: str, build):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return Warehouse(spark).replace(name, build(spark, root))
+        frame = build(spark, root)
+        Warehouse(spark).replace(name, frame)
+        return frame
 
     run.__name__ = f"run_{name}"
-    run.__doc__ = f"Build {name} from the delivered tables and replace the warehouse table."
+    run.__doc__ = f"Build {name} from the delivered tables, replace the warehouse table, return the rows."
     return run
 
 
