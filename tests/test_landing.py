@@ -171,3 +171,64 @@ def test_more_loader_cases(spark):
     assert counts["MediaType"] == (0, 1)
     assert counts["Track"] == (0, 0)  # no file at all
     assert landing.accepted_rows(lines, MEDIA_TYPE).count() == 0
+
+
+def _render(table) -> list:
+    """Spark expressions writing each column as a CSV field under the landing rules."""
+    from encore.schemas import DOUBLE, LONG, TS
+
+    fields = []
+    for c in table.columns:
+        col = F.col(c.name)
+        if c.dtype == TS:
+            text = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+        elif c.dtype in (LONG, DOUBLE):
+            text = col.cast("string")
+        else:
+            quoted = F.concat(F.lit('"'), F.replace(col, F.lit('"'), F.lit('""')), F.lit('"'))
+            needs_quotes = (col == "") | col.rlike(r'[,"\\]') | (col == "\\N")
+            text = F.when(needs_quotes, quoted).otherwise(col)
+        fields.append(F.coalesce(text, F.lit("")))
+    return fields
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tables_survive_a_csv_round_trip(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    for t in STAGING:
+        original = spark.read.parquet(f"{root}/{t.stored}.parquet").select(*t.column_names)
+        lines = original.select(
+            F.lit(f"roundtrip/{t.name}.csv").alias("FileName"),
+            (F.monotonically_increasing_id() + 2).alias("LineNumber"),
+            F.concat_ws(",", *_render(t)).alias("Line"),
+        )
+        back = [tuple(r) for r in landing.accepted_rows(lines, t).collect()]
+        within = original
+        for c in t.columns:
+            if c.limit is not None:
+                within = within.where(F.col(c.name).isNull() | (F.length(c.name) <= c.limit))
+        ok, msg = rows_match(back, [tuple(r) for r in within.collect()])
+        assert ok, f"{t.name}: {msg}"
+
+
+def test_random_lines_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    pieces = ["a", "b", " ", ",", '"', '""', "\\", "\\N", "1", "-2", "3.5", "Ž", "x" * 25, ""]
+    lines = []
+    for _ in range(3000):
+        lines.append("".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))))
+    rows = [("fuzz/Probe.csv", 1, "id,name,n")] + [("fuzz/Probe.csv", i + 2, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "FileName string, LineNumber long, Line string")
+    got = {r["LineNumber"]: r["Reason"] for r in landing.parse_landing(df, [PROBE]).collect()}
+    values = {r["LineNumber"]: tuple(r)[2:] for r in landing.typed_rows(landing.parse_landing(df, [PROBE]), PROBE, with_position=True).collect()}
+    for i, line in enumerate(lines):
+        n = i + 2
+        if line == "":
+            assert n not in got
+            continue
+        row, reason = brute_csv.parse(line, PROBE)
+        assert got[n] == reason, repr(line)
+        if reason is None:
+            assert values[n] == row, repr(line)
