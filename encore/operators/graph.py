@@ -13,9 +13,9 @@ wanted, items in fewer baskets than that minimum are dropped before any
 pair is made, as they cannot be in a qualifying pair.
 
 Components and PageRank iterate joins of vertex values with the edges; the
-edges are hash-partitioned by source once and kept in memory, and the
-vertex values are written to the checkpoint folder every round (PageRank:
-every few chained steps), so the plan stays short.
+edges are hash-partitioned by source once and checkpointed with that
+partitioning, and the vertex values are written to the checkpoint folder
+every round (PageRank: every few chained steps), so the plan stays short.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import materialize
+from encore.session import checkpointed, materialize
 
 
 def co_occurrence(
@@ -83,9 +83,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "V
     both = edges.select(F.col("A").alias("_src"), F.col("B").alias("_dst")).unionByName(
         edges.select(F.col("B").alias("_src"), F.col("A").alias("_dst"))
     )
-    # The links stay hash-partitioned by source in memory for every round;
-    # their lineage is short, so a lost executor recomputes them cheaply.
-    both = both.repartition("_src").persist()
+    # The links are checkpointed hash-partitioned by source, so each round
+    # shuffles only the labels.
+    both = checkpointed(both.repartition("_src"))
     labels = materialize(vertices.select(F.col(vertex).alias("_v"), F.col(vertex).alias("_label")).distinct())
     while True:
         offers = (
@@ -113,7 +113,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_rounds: int = 1000,
-    steps_per_checkpoint: int = 10,
+    steps_per_checkpoint: int = 5,
 ) -> DataFrame:
     """PageRank over weighted undirected links (A, B, Weight).
 
@@ -134,13 +134,12 @@ def pagerank(
         edges.select(F.col("B").alias("_src"), F.col("A").alias("_dst"), F.col("Weight").alias("_w"))
     )
     out_weight = both.groupBy("_src").agg(F.sum("_w").alias("_out"))
-    # Transition weights stay hash-partitioned by source in memory, so each
-    # step shuffles only the vertex values; their lineage is short.
-    transitions = (
+    # Transition weights are checkpointed hash-partitioned by source, so
+    # each step shuffles only the vertex values.
+    transitions = checkpointed(
         both.join(out_weight, "_src")
         .select("_src", "_dst", (F.col("_w") / F.col("_out")).alias("_p"))
         .repartition("_src")
-        .persist()
     )
     verts = materialize(vertices.select(F.col(vertex).alias("_v")).distinct())
     n = verts.count()
