@@ -70,3 +70,17 @@ def test_runners_on_tables(spark):
     again = inc.run_append_new_invoice_lines(spark, root)
     assert lines.count() == again.count()
     assert lines.where(F.col("Total").isNull() & F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull()).count() == 0
+
+
+def test_warehouse_replaces_a_table_from_itself_and_drops_it(spark):
+    import os as _os
+
+    wh = Warehouse(spark, schema="wh_test", location=tempfile.mkdtemp())
+    wh.replace("numbers", spark.range(5).withColumnRenamed("id", "n"))
+    doubled = wh.replace_with("numbers", wh.table("numbers").select((F.col("n") * 2).alias("n")))
+    assert sorted(r["n"] for r in doubled.collect()) == [0, 2, 4, 6, 8]
+    assert not wh.exists("numbers__next")
+    path = wh.path("numbers")
+    wh.drop("numbers")
+    assert not wh.exists("numbers")
+    assert not _os.path.exists(path.replace("file:", ""))

@@ -105,6 +105,7 @@ def test_every_table_matches_brute_force(spark, scale):
         assert ok, f"{t.name}: {msg}"
     ok, msg = rows_match(rejects, all_rej)
     assert ok, msg
+    assert {r[3] for r in rejects} <= set(landing.REASONS)
 
 
 def test_projection_does_not_change_rows(spark):
