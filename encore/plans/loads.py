@@ -12,7 +12,7 @@ scan of the landing lines written straight to Parquet.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,15 +66,15 @@ def load_staging(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     folder; the eleven table writes, the quarantine and the counts all read
     that copy instead of splitting every line again.
     """
-    for t in STAGING:
-        warehouse.reset(t.name, t.schema)
+    warehouse.run_together({t.name: partial(warehouse.reset, t.name, t.schema) for t in STAGING})
     parsed = materialize(parse_landing(lines))
-    for t in STAGING:
-        warehouse.append(t.name, typed_rows(parsed, t))
-    warehouse.replace(
+    writes = {t.name: partial(warehouse.append, t.name, typed_rows(parsed, t)) for t in STAGING}
+    writes[REJECTS_TABLE] = partial(
+        warehouse.replace,
         REJECTS_TABLE,
         parsed.where(F.col("Reason").isNotNull()).select("FileName", "LineNumber", "Line", "Reason"),
     )
+    warehouse.run_together(writes)
     counts = parsed.groupBy("TableName").agg(
         F.count_if(F.col("Reason").isNull()).alias("_a"), F.count_if(F.col("Reason").isNotNull()).alias("_r")
     )
@@ -102,10 +102,10 @@ def build_star(tables: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
         "dim_date": lambda: star.dim_date(tables["invoice"]),
         "fact_invoiceline": lambda: star.fact_invoiceline(tables["invoice_line"]),
     }
-    counts = []
-    for name in STAR_TABLES:
-        counts.append((name, warehouse.replace(name, builders[name]()).count()))
-    return _counted(warehouse.spark, "TableName", "RowCount", counts)
+    written = warehouse.run_together(
+        {name: (lambda n=name: warehouse.replace(n, builders[n]()).count()) for name in STAR_TABLES}
+    )
+    return _counted(warehouse.spark, "TableName", "RowCount", [(n, written[n]) for n in STAR_TABLES])
 
 
 def publish(tables: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
@@ -123,10 +123,10 @@ def publish(tables: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
         ),
         "revenue_by_quarter": lambda: dashboard.revenue_by_quarter(tables["invoice"]),
     }
-    counts = []
-    for name in DASHBOARD_REPORTS:
-        counts.append((name, warehouse.replace(name, reports[name]()).count()))
-    return _counted(warehouse.spark, "ReportName", "RowCount", counts)
+    written = warehouse.run_together(
+        {name: (lambda n=name: warehouse.replace(n, reports[n]()).count()) for name in DASHBOARD_REPORTS}
+    )
+    return _counted(warehouse.spark, "ReportName", "RowCount", [(n, written[n]) for n in DASHBOARD_REPORTS])
 
 
 def drop_staging(warehouse: Warehouse) -> None:

@@ -58,6 +58,19 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("LineNumber") != 1) & (F.col("Line") != ""))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread the lines over all cores when they arrive in fewer partitions.
+
+    Splitting lines is CPU work; a delivery held in one small file would
+    otherwise be parsed by one task.  Inputs that already come in enough
+    partitions are left alone, so large deliveries are not shuffled.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def split_fields(line: Column) -> Column:
     """Raw fields of a CSV line, quotes and escapes still in place."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
@@ -139,9 +152,11 @@ def parse_landing(lines: DataFrame, tables: list[StagingTable] | None = None) ->
     tables = list(tables or STAGING)
     width = max(len(t.columns) for t in tables)
     typed, limited = _checks_needed(tables)
-    mine = data_lines(lines).select(
-        "FileName", "LineNumber", "Line", file_table_name(F.col("FileName")).alias("TableName")
-    ).where(F.col("TableName").isin([t.name for t in tables]))
+    mine = spread(
+        data_lines(lines).select(
+            "FileName", "LineNumber", "Line", file_table_name(F.col("FileName")).alias("TableName")
+        ).where(F.col("TableName").isin([t.name for t in tables]))
+    )
     split = mine.select(
         "FileName", "LineNumber", "Line", "TableName", split_fields(F.col("Line")).alias("_raw")
     )

@@ -15,6 +15,9 @@ for that case.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -92,6 +95,18 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.table(name)
 
+    def run_together(self, steps: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Run independent table writes as concurrent Spark jobs.
+
+        Writes of different tables do not depend on each other; submitting
+        them from a few threads lets the scheduler overlap them instead of
+        running many short jobs one after another.  Returns each step's
+        result by name; the first failure is raised.
+        """
+        with ThreadPoolExecutor(max_workers=min(8, max(1, len(steps)))) as pool:
+            futures = {name: pool.submit(step) for name, step in steps.items()}
+            return {name: future.result() for name, future in futures.items()}
+
     def drop(self, name: str) -> None:
         """Drop the table; its files go too if this warehouse wrote them."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
