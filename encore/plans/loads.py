@@ -102,8 +102,12 @@ def build_star(tables: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
         "dim_date": lambda: star.dim_date(tables["invoice"]),
         "fact_invoiceline": lambda: star.fact_invoiceline(tables["invoice_line"]),
     }
+    # The fact and the track dimension share their join key: both are stored
+    # bucketed on TrackId, so joining them later needs no shuffle.
+    buckets = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    layout = {"dim_track": (buckets, "TrackId"), "fact_invoiceline": (buckets, "TrackId")}
     written = warehouse.run_together(
-        {name: (lambda n=name: warehouse.replace(n, builders[n]()).count()) for name in STAR_TABLES}
+        {name: (lambda n=name: warehouse.replace(n, builders[n](), layout.get(n)).count()) for name in STAR_TABLES}
     )
     return _counted(warehouse.spark, "TableName", "RowCount", [(n, written[n]) for n in STAR_TABLES])
 
@@ -168,6 +172,11 @@ def run_build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return build_star(_delivered(Store(spark, root)), Warehouse(spark))
 
 
+def run_build_star_schema_into(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
+    """Build the star from the delivered tables into the given warehouse."""
+    return build_star(_delivered(Store(spark, root)), warehouse)
+
+
 def run_publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return publish(_delivered(Store(spark, root)), Warehouse(spark))
 

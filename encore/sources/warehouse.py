@@ -45,15 +45,24 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def _write(self, name: str, df: DataFrame, mode: str) -> DataFrame:
-        df.write.mode(mode).format("parquet").option("path", self.path(name)).saveAsTable(self.qualified(name))
+    def _write(self, name: str, df: DataFrame, mode: str, bucket_by: tuple[int, str] | None = None) -> DataFrame:
+        writer = df.write.mode(mode).format("parquet").option("path", self.path(name))
+        if bucket_by is not None:
+            buckets, column = bucket_by
+            writer = writer.bucketBy(buckets, column).sortBy(column)
+        writer.saveAsTable(self.qualified(name))
         self._written.add(name.lower())
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.table(name)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the table with the rows of ``df`` and return it read back."""
-        return self._write(name, df, "overwrite")
+    def replace(self, name: str, df: DataFrame, bucket_by: tuple[int, str] | None = None) -> DataFrame:
+        """Replace the table with the rows of ``df`` and return it read back.
+
+        With ``bucket_by=(n, column)`` the table is stored in n buckets
+        hashed and sorted on the column, so later joins of tables bucketed
+        the same way on that column need no shuffle.
+        """
+        return self._write(name, df, "overwrite", bucket_by)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append the rows of ``df`` to the table, creating it if missing."""

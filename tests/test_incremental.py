@@ -84,3 +84,17 @@ def test_warehouse_replaces_a_table_from_itself_and_drops_it(spark):
     wh.drop("numbers")
     assert not wh.exists("numbers")
     assert not _os.path.exists(path.replace("file:", ""))
+
+
+def test_star_fact_and_track_join_without_shuffle(spark):
+    from encore.plans import loads
+
+    wh = Warehouse(spark, schema="star_test", location=tempfile.mkdtemp())
+    counts = {r["TableName"]: r["RowCount"] for r in loads.run_build_star_schema_into(spark, data_dir("sf0.001"), wh).collect()}
+    assert counts["fact_invoiceline"] == spark.read.parquet(f"{data_dir('sf0.001')}/invoice_line.parquet").count()
+    # A sort-merge join is forced, since the small test tables would be broadcast.
+    joined = wh.table("fact_invoiceline").join(wh.table("dim_track").hint("shuffle_merge"), "TrackId")
+    joined.count()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
