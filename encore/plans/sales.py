@@ -261,6 +261,8 @@ def top_albums_per_genre(
     per_album = (
         track_sales(invoice_line)
         .join(track.select("TrackId", "GenreId", "AlbumId"), "TrackId")
+        .groupBy("GenreId", "AlbumId")
+        .agg(F.sum("Units").alias("Units"))
         .join(_genre(genre), "GenreId")
         .join(album.select("AlbumId", F.col("Title").alias("Album")), "AlbumId")
         .groupBy("Genre", "AlbumId", "Album")

@@ -4,6 +4,8 @@ its output."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
@@ -39,19 +41,20 @@ def landing_ingest_stream(spark: SparkSession, source: str, max_files: int | Non
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_landing(batch).persist()
+        outputs = {f"tables/{t.name}": typed_rows(parsed, t) for t in STAGING}
+        outputs["rejects"] = parsed.where(F.col("Reason").isNotNull()).select(
+            "FileName", "LineNumber", "Line", "Reason"
+        )
+        outputs["counts"] = parsed.groupBy("TableName").agg(
+            F.count_if(F.col("Reason").isNull()).alias("Accepted"),
+            F.count_if(F.col("Reason").isNotNull()).alias("Rejected"),
+        )
         try:
-            for t in STAGING:
-                write_batch_partition(typed_rows(parsed, t), f"{folder}/tables/{t.name}", batch_id)
-            write_batch_partition(
-                parsed.where(F.col("Reason").isNotNull()).select("FileName", "LineNumber", "Line", "Reason"),
-                f"{folder}/rejects",
-                batch_id,
-            )
-            counts = parsed.groupBy("TableName").agg(
-                F.count_if(F.col("Reason").isNull()).alias("Accepted"),
-                F.count_if(F.col("Reason").isNotNull()).alias("Rejected"),
-            )
-            write_batch_partition(counts, f"{folder}/counts", batch_id)
+            # The writes of one batch are independent jobs; submit them together.
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                done = [pool.submit(write_batch_partition, df, f"{folder}/{name}", batch_id) for name, df in outputs.items()]
+                for future in done:
+                    future.result()
         finally:
             parsed.unpersist()
 

@@ -87,3 +87,15 @@ def test_quarter_watermark_drops_late_invoices(spark):
     got = {r["YearQ"]: r for r in jobs.quarter_revenue_watermark_stream(spark, src, "7 days", max_files=1).collect()}
     assert got["2024-1"]["TotalRevenue"] == 3.0  # the late 100.0 is dropped
     assert got["2024-2"]["TotalRevenue"] == 4.0
+
+
+def test_dedup_handles_one_line_with_most_copies(spark):
+    from encore.schemas import INVOICE_LINE
+
+    # Made-up lines: one line re-sent 5000 times among a few distinct ones.
+    rows = [(1, 10, 100, 0.99, 1)] * 5000 + [(i, 10, 100 + i, 0.99, 2) for i in range(2, 40)]
+    df = spark.createDataFrame(rows, INVOICE_LINE.schema)
+    src = _split(spark, df, 4)
+    out = jobs.dedup_invoice_lines_stream(spark, src, max_files=2)
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == sorted(set(rows))
