@@ -40,7 +40,7 @@ class Warehouse:
         return f"{self.location}/{name.lower()}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.schema)
+        return self.spark.catalog.tableExists(f"{self.schema}.{name}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
