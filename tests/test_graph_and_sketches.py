@@ -213,3 +213,24 @@ def test_heavy_hitters_with_small_summaries(spark):
     est = {r["k"]: r["Estimate"] for r in misra_gries(df, "k", "w", 99).collect()}
     total = sum(w for _, w in rows)
     assert 1000 - total / 100 <= est[1] <= 1000
+
+
+def test_deep_chain_and_cycle(spark):
+    # Made-up staff: a chain of 60 levels under employee 1, and a three-cycle
+    # with a branch hanging off it.
+    rows = [(1, None)] + [(i, i - 1) for i in range(2, 61)] + [(100, 101), (101, 102), (102, 100), (103, 100)]
+    emp = spark.createDataFrame(rows, "EmployeeId long, ReportsTo long")
+    got = {r["EmployeeId"]: (r["Depth"], r["TopId"], r["Path"]) for r in staff.employee_reporting_chain(emp).collect()}
+    assert got == _reporting(rows)
+    assert got[60][0] == 59
+
+
+def test_components_on_a_long_path(spark):
+    from encore.operators.graph import connected_components
+
+    # Made-up graph: a path 40..1 (long diameter) and a separate pair.
+    edges = [(i, i + 1) for i in range(1, 40)] + [(200, 201)]
+    verts = spark.createDataFrame([(v,) for v in list(range(1, 41)) + [200, 201, 300]], "Vertex long")
+    links = spark.createDataFrame(edges, "A long, B long")
+    got = {r["Vertex"]: r["ComponentId"] for r in connected_components(verts, links).collect()}
+    assert got == {**{v: 1 for v in range(1, 41)}, 200: 200, 201: 200, 300: 300}
