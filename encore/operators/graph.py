@@ -12,10 +12,12 @@ work of one big basket is shared by many tasks.  When a minimum count is
 wanted, items in fewer baskets than that minimum are dropped before any
 pair is made, as they cannot be in a qualifying pair.
 
-Components and PageRank iterate joins of vertex values with the edges; the
-edges are hash-partitioned by source once and checkpointed with that
-partitioning, and the vertex values are written to the checkpoint folder
-every round (PageRank: every few chained steps), so the plan stays short.
+Components contract the graph into stars around each component's smallest
+vertex (large-star / small-star), writing each round's edges to the
+checkpoint folder.  PageRank iterates joins of vertex values with the
+links; the links are hash-partitioned by source once and checkpointed with
+that partitioning, and the vertex values are written to the checkpoint
+folder every few chained steps, so the plan stays short.
 """
 
 from __future__ import annotations
@@ -73,37 +75,69 @@ def co_occurrence(
     return counts
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "Vertex") -> DataFrame:
-    """Smallest vertex id of each vertex's component (label propagation).
+def _min_neighbour(edges: DataFrame) -> DataFrame:
+    """Per source: the smallest of itself and its neighbours (a map-side-combined min)."""
+    return (
+        edges.groupBy("_src")
+        .agg(F.min("_dst").alias("_low"))
+        .select("_src", F.least(F.col("_src"), F.col("_low")).alias("_m"))
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of u to the smallest vertex around u."""
+    both = edges.unionByName(edges.select(F.col("_dst").alias("_src"), F.col("_src").alias("_dst")))
+    return (
+        both.join(_min_neighbour(both), "_src")
+        .where(F.col("_dst") > F.col("_src"))
+        .select(F.col("_dst").alias("_src"), F.col("_m").alias("_dst"))
+        .where(F.col("_src") != F.col("_dst"))
+        .distinct()
+    )
+
 
-    ``edges`` holds undirected links (A, B).  Each round every vertex takes
-    the smallest label among itself and its neighbours; rounds stop when no
-    label changes, after at most the graph's diameter rounds.
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the smallest of them."""
+    down = edges.select(
+        F.greatest("_src", "_dst").alias("_src"), F.least("_src", "_dst").alias("_dst")
+    )
+    mins = _min_neighbour(down)
+    linked = down.join(mins, "_src")
+    out = linked.select(F.col("_dst").alias("_src"), F.col("_m").alias("_dst")).unionByName(
+        linked.select("_src", F.col("_m").alias("_dst"))
+    )
+    return out.where(F.col("_src") != F.col("_dst")).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "Vertex") -> DataFrame:
+    """Smallest vertex id of each vertex's component.
+
+    Alternating large-star and small-star steps (Kiveris et al., 2014)
+    turn every component into a star around its smallest vertex in a
+    number of rounds logarithmic in the vertex count, each round a group-by
+    minimum and a join over the current edges (linear in the edges, never
+    pairs within a neighbourhood).  The edges of each round are written to
+    the checkpoint folder; rounds stop when a round changes nothing.
     """
-    both = edges.select(F.col("A").alias("_src"), F.col("B").alias("_dst")).unionByName(
-        edges.select(F.col("B").alias("_src"), F.col("A").alias("_dst"))
+    current = materialize(
+        edges.select(F.col("A").alias("_src"), F.col("B").alias("_dst"))
+        .where(F.col("_src") != F.col("_dst"))
+        .select(F.greatest("_src", "_dst").alias("_src"), F.least("_src", "_dst").alias("_dst"))
+        .distinct()
     )
-    # The links are checkpointed hash-partitioned by source, so each round
-    # shuffles only the labels.
-    both = checkpointed(both.repartition("_src"))
-    labels = materialize(vertices.select(F.col(vertex).alias("_v"), F.col(vertex).alias("_label")).distinct())
     while True:
-        offers = (
-            both.join(labels.withColumnRenamed("_v", "_src"), "_src")
-            .groupBy(F.col("_dst").alias("_v"))
-            .agg(F.min("_label").alias("_offer"))
-        )
-        updated = labels.join(offers, "_v", "left").select(
-            "_v",
-            F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_label"),
-            (F.coalesce(F.col("_offer"), F.col("_label")) < F.col("_label")).alias("_changed"),
-        )
-        updated = materialize(updated)
-        changed = not updated.where(F.col("_changed")).isEmpty()
-        labels = updated.select("_v", "_label")
-        if not changed:
+        nxt = materialize(_small_star(_large_star(current)))
+        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        current = nxt
+        if same:
             break
-    return labels.select(F.col("_v").alias(vertex), F.col("_label").alias("ComponentId"))
+    labels = _min_neighbour(
+        current.unionByName(current.select(F.col("_dst").alias("_src"), F.col("_src").alias("_dst")))
+    )
+    verts = vertices.select(F.col(vertex).alias("_src")).distinct()
+    return verts.join(labels, "_src", "left").select(
+        F.col("_src").alias(vertex), F.coalesce(F.col("_m"), F.col("_src")).alias("ComponentId")
+    )
 
 
 def pagerank(
