@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.textblocks import RangeHash, mix, ragged, text_blocks, word_bounds
+from encore.llm.textblocks import RangeHash, mix, ragged, spaced, text_blocks, word_bounds
 from encore.session import materialize
 
 LAST_ID = 2**63 - 1  # stands for a null id, which counts as the largest
@@ -251,13 +251,8 @@ def _cut(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             spans = np.append(0, np.cumsum(opens))
             left = np.append(0, np.cumsum(~gone))[bounds]
             if windows.words:
-                kept = ~gone
-                lengths = (ends - starts + 1)[kept]
-                at = ragged(starts[kept], lengths)
-                out = np.append(data, np.uint8(32))[at]
-                stops = np.append(0, np.cumsum(lengths))
-                out[stops[1:] - 1] = 32
-                cuts = stops[left]
+                out, begins = spaced(data, starts[~gone], ends[~gone])
+                cuts = begins[left]
                 lengths = np.maximum(np.diff(cuts) - 1, 0)  # without the last space
                 text = _binary(out, cuts[:-1], lengths)
             else:

@@ -107,6 +107,15 @@ class RangeHash:
         return mix((self.sums[length:] - self.sums[:count]) * self.inverse[:count])
 
 
+def spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words one after the other, each followed by one space, and where each begins."""
+    lengths = ends - starts + 1
+    begins = np.append(0, np.cumsum(lengths))
+    out = np.append(data, np.uint8(32))[ragged(starts, lengths)]
+    out[begins[1:] - 1] = 32
+    return out, begins
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indexes ``start, start + 1, ...`` of every range, one range after the other."""
     total = int(lengths.sum())
