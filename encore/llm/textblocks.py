@@ -26,6 +26,11 @@ SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
+#: Separators of lower-cased text in which only ASCII letters, digits and
+#: characters beyond ASCII belong to words.
+PUNCTUATION = np.ones(256, bool)
+PUNCTUATION[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -107,6 +112,32 @@ class RangeHash:
         return mix((self.sums[length:] - self.sums[:count]) * self.inverse[:count])
 
 
+def hash_words(words: list[str]) -> np.ndarray:
+    """The hashes that :class:`RangeHash` gives these words in any text."""
+    data = [w.encode() for w in words]
+    ends = np.cumsum([len(w) for w in data], dtype=np.int64)
+    hashed = RangeHash(np.frombuffer(b"".join(data), np.uint8))
+    return hashed(np.append(0, ends[:-1]).astype(np.int64), ends) if data else np.zeros(0, np.uint64)
+
+
+class HashSet:
+    """Looks 64-bit hashes up in a fixed set, most misses by one table of bits."""
+
+    def __init__(self, values: np.ndarray, bits: int = 16):
+        self.values = np.unique(values)
+        self.mask = np.uint64((1 << bits) - 1)
+        self.may = np.zeros(1 << bits, bool)
+        self.may[self.values & self.mask] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the hashes that are in the set, and their numbers in it."""
+        at = np.flatnonzero(self.may[hashes & self.mask])
+        number = np.searchsorted(self.values, hashes[at])
+        number[number == len(self.values)] = 0
+        hit = self.values[number] == hashes[at] if len(self.values) else np.zeros(len(at), bool)
+        return at[hit], number[hit]
+
+
 def spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words one after the other, each followed by one space, and where each begins."""
     lengths = ends - starts + 1
