@@ -30,7 +30,7 @@ class Settings:
 
     labelled: int = 12_000
     unlabelled: int = 4_000
-    features: int = 2_000  # words that the text view may use
+    features: int = 300  # words that the text view may use
     rounds: int = 3
     share: float = 0.05  # of the unlabelled documents that a view labels in a round
     accept: float = 0.5
@@ -45,7 +45,10 @@ def _features(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tu
     size = np.maximum(np.diff(offsets), 1)
     upper = low != data
     marks = PUNCTUATION[low] & (data > 32) & ~np.isin(data, np.frombuffer(b".,;:'\"-()?\n", np.uint8))
+    hashes = RangeHash(low)(starts, ends)
+    again = np.append(False, hashes[1:] == hashes[:-1]) if len(hashes) else np.zeros(0, bool)
     shape = np.stack([
+        per_text(again, bounds) / words,
         per_text(upper, offsets) / size, per_text(SYMBOLS[data], offsets) / size, per_text(marks, offsets) / size,
         per_text(ends - starts, bounds) / words, per_text(data == 10, offsets) / words,
     ], 1)
@@ -53,7 +56,7 @@ def _features(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tu
     meta = [[f"{c}={v}" for v in rows.column(c).to_pylist()] for c in METADATA]
     meta.append([f"size={int(np.log2(n + 1) * 2)}" for n in numbers])
     hashed = np.stack([hash_words(column) for column in meta], 1) if len(rows) else np.zeros((0, len(meta)), np.uint64)
-    return RangeHash(low)(starts, ends), np.repeat(np.arange(len(rows)), np.diff(bounds)), shape, hashed
+    return hashes, np.repeat(np.arange(len(rows)), np.diff(bounds)), shape, hashed
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +120,7 @@ def newton(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 12) -> np.
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
         w += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
     return w
 
