@@ -28,8 +28,8 @@ METADATA = ("source", "lang")
 class Settings:
     """Bounds of the learning samples, in documents, and how training runs."""
 
-    labelled: int = 12_000
-    unlabelled: int = 4_000
+    labelled: int = 8_000
+    unlabelled: int = 3_000
     features: int = 300  # words that the text view may use
     rounds: int = 3
     share: float = 0.05  # of the unlabelled documents that a view labels in a round

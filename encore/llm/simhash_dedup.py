@@ -44,7 +44,7 @@ def fingerprints(shingle_words: int):
     """Add ``fingerprint``: a bit is 1 if it is set in over half of the shingles' hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in text_blocks(batches, max_bytes=1 << 19):  # 64 counters per word
             starts, ends = word_bounds(data, offsets)
             first = np.searchsorted(starts, offsets)
             words = np.diff(first)
@@ -61,7 +61,7 @@ def fingerprints(shingle_words: int):
             some = np.flatnonzero(count)
             if len(some):
                 bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-                ones = np.add.reduceat(bits, shift[some], axis=0, dtype=np.int64)
+                ones = np.add.reduceat(bits, shift[some], axis=0, dtype=np.int32)
                 packed = np.packbits(2 * ones > count[some][:, None], axis=1, bitorder="little")
                 out[some] = packed.view(np.uint64).ravel()
             yield pa.RecordBatch.from_arrays([rows.column("id"), out.view(np.int64)], ["id", "fingerprint"])
@@ -101,8 +101,8 @@ def golay_keys(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each fingerprint once per key."""
     for batch in batches:
-        for start in range(0, batch.num_rows, 20_000):
-            marks = batch.column("fingerprint").to_numpy()[start : start + 20_000]
+        for start in range(0, batch.num_rows, 5_000):
+            marks = batch.column("fingerprint").to_numpy()[start : start + 5_000]
             parts = [((marks.view(np.uint64) >> np.uint64(low)) & np.uint64((1 << width) - 1)).astype(np.int64) for low, width in SEGMENTS]
             keys = [golay_keys(part) for part in parts]
             rows, names = [], []
