@@ -181,15 +181,15 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Compare, earlie
     shared = materialize(found.join(several, "route"))
     kinds = materialize(
         shared.groupBy("route", "content").agg(
-            F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"), F.max("windows").alias("n"), F.max("times").alias("times")
+            F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"), F.max("windows").alias("n")
         )
     )
-    routes = kinds.groupBy("route").agg((F.count(F.lit(1)) + F.max("times") - 1).alias("_kinds"))
+    routes = kinds.groupBy("route").agg(F.count(F.lit(1)).alias("_kinds"))
     kinds = kinds.join(routes, "route")
-    several_kinds = kinds.where("_kinds > 1").withColumn("crowded", F.col("_kinds") > windows.crowd)
+    kinds = kinds.withColumn("crowded", F.col("_kinds") > windows.crowd)
 
     wanted = (
-        shared.join(several_kinds.drop("n", "times"), ["route", "content"])
+        shared.join(kinds.drop("n"), ["route", "content"])
         .where("crowded or id = first")
         .groupBy("id", "mark")
         .agg(F.collect_list(F.struct("start", "windows", "route", "content", "copies", "first", "crowded")).alias("wanted"))
@@ -202,18 +202,16 @@ def repeated_windows(docs: DataFrame, windows: Windows, compare: Compare, earlie
     )
     whole, single = read.where("length(items) > 0"), read.where("length(items) = 0")
 
-    volume = several_kinds.where("not crowded").agg(F.sum(F.col("n") + windows.size)).first()[0] or 0
+    volume = kinds.where("not crowded").agg(F.sum(F.col("n") + windows.size)).first()[0] or 0
     shards = max(1, -(-volume * (8 if windows.words else 1) // windows.shard_bytes))
     compared = (
         whole.withColumn("shard", F.pmod("route", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(_compare(windows, compare), "route long, content long, from int, to int, first long")
     )
-    # One text on a route has no other to be compared with: its count tells.
-    alone = kinds.where("_kinds = 1").select("route", "content", F.lit(0).alias("from"), F.col("n").alias("to"), "first")
     counted = single.groupBy("route", "content").agg(F.count(F.lit(1)).alias("_n"), F.min("first").alias("first")).where("_n > 1")
     ranges = (
-        shared.select("id", "mark", "start", "route", "content").join(alone.unionByName(compared), ["route", "content"])
+        shared.select("id", "mark", "start", "route", "content").join(compared, ["route", "content"])
         .select("id", "mark", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"), "first")
         .unionByName(
             single.drop("first").join(counted, ["route", "content"])

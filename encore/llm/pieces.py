@@ -29,7 +29,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Units are segmented in groups of about this many bytes.
 GROUP_BYTES = 1 << 20
 #: A worker forgets its segmented units when it holds this many.
-MAX_UNITS = 1_500_000
+MAX_UNITS = 600_000
 #: A byte token costs this much more than the rarest piece.
 BYTE_PENALTY = 10.0
 
@@ -177,6 +177,7 @@ class Encoder:
         at = np.searchsorted(self.known, new)
         at[at == len(self.known)] = 0
         fresh = self.known[at] != new if len(self.known) else np.ones(len(new), bool)
+        at = np.searchsorted(self.known, new[fresh])
         new, first = new[fresh], first[fresh]
         sizes = (ends - starts)[first]
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // GROUP_BYTES)) + 1
@@ -186,10 +187,8 @@ class Encoder:
                 self.bounds = np.append(self.bounds, bounds[1:] + self.bounds[-1])
                 self.ids = np.append(self.ids, ids.astype(np.int32))
                 self.score, self.loss = np.append(self.score, score), np.append(self.loss, loss)
-        place = np.append(self.place, len(self.place) + np.arange(len(new)))
-        self.known = np.append(self.known, new)
-        order = np.argsort(self.known)
-        self.known, self.place = self.known[order], place[order]
+        self.place = np.insert(self.place, at, len(self.place) + np.arange(len(new)))
+        self.known = np.insert(self.known, at, new)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray):
         """Ids and bounds of each text, its units' places, and where the units stand.
@@ -214,7 +213,7 @@ class Encoder:
         units = np.searchsorted(starts, offsets)
         return self.ids[ragged(self.bounds[unit], count)], np.append(0, np.cumsum(count))[units], unit, units, text, starts, ends
 
-    @lru_cache(maxsize=200_000)
+    @lru_cache(maxsize=50_000)
     def lattice(self, unit: bytes) -> tuple[list[float], list[list[tuple[int, int, float]]]]:
         """Forward scores of a unit's nodes, and the pieces (start, id, score) that end at each."""
         v = self.vocabulary

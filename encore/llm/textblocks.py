@@ -3,7 +3,7 @@
 Arrow hands each task whole batches of documents.  These helpers view a
 batch's texts as one UTF-8 byte array with offsets, find words in it and hash
 any byte range, all with numpy, so no Python string is made per word.
-Batches are cut into blocks of a few megabytes to bound a task's memory; a
+Batches are cut into blocks of about a megabyte to bound a task's memory; a
 document is never cut.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = np.zeros(256, bool)
@@ -97,7 +97,7 @@ class RangeHash:
     """64-bit hashes of arbitrary ranges of one array of bytes or 64-bit items."""
 
     def __init__(self, items: np.ndarray):
-        size = 1 << max(22, int(len(items)).bit_length())
+        size = 1 << max(21, int(len(items)).bit_length())
         self.powers, self.inverse = _powers(size)
         values = _BYTE_VALUES[items] if items.dtype == np.uint8 else mix(items)
         self.sums = np.zeros(len(items) + 1, np.uint64)
