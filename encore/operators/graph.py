@@ -14,10 +14,8 @@ pair is made, as they cannot be in a qualifying pair.
 
 Components contract the graph into stars around each component's smallest
 vertex (large-star / small-star), writing each round's edges to the
-checkpoint folder.  PageRank iterates joins of vertex values with the
-links; the links are hash-partitioned by source once and checkpointed with
-that partitioning, and the vertex values are written to the checkpoint
-folder every few chained steps, so the plan stays short.
+checkpoint folder.  PageRank works on the baskets themselves, without pairs, and
+writes the ranks there every few chained steps, so the plan stays short.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import checkpointed, materialize
+from encore.session import materialize
 
 
 def co_occurrence(
@@ -50,9 +48,7 @@ def co_occurrence(
     sized = pairs.join(sizes, basket)
     # Cells per side of the grid of a large basket: enough that a cell holds
     # about split_above items from each side.
-    grid = F.when(
-        F.col("_size") > split_above, F.ceil(F.col("_size") / F.lit(split_above)).cast("int")
-    ).otherwise(F.lit(1))
+    grid = F.ceil(F.col("_size") / F.lit(split_above)).cast("int")
     cells = sized.select(basket, item, grid.alias("_g"), F.pmod(F.xxhash64(item), grid).cast("int").alias("_bucket"))
     left = cells.select(
         basket,
@@ -140,71 +136,61 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "V
     )
 
 
-def pagerank(
-    vertices: DataFrame,
-    edges: DataFrame,
-    vertex: str = "Vertex",
+def basket_pagerank(
+    baskets: DataFrame,
+    basket: str,
+    item: str,
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_rounds: int = 1000,
     steps_per_checkpoint: int = 5,
 ) -> DataFrame:
-    """PageRank over weighted undirected links (A, B, Weight).
-
-    rank(v) = (1-d)/N + d * (sum over neighbours u of rank(u) * w(u,v) / W(u)
-    + D/N), where W(u) sums u's weights and D is the rank held by vertices
-    without links.
-
-    With uniform teleport and uniform redistribution of the dangling rank,
-    the ranks are the solution y of y = (1-d)/N + d * sum_u y(u) w(u,v)/W(u)
-    (dangling vertices simply lose their share) divided by its sum.  That
-    iteration needs no global value per step, so several steps run as one
-    plan, each reading the previous step once, and only every
-    ``steps_per_checkpoint`` steps the vector is written to the checkpoint
-    folder and its L1 change measured.  Iteration stops when that change is
-    below ``tolerance``.
+    """PageRank of items linked by the number of baskets that hold both.
+
+    ``baskets`` holds distinct (basket, item) rows.  rank(v) = (1-d)/N + d * (sum over
+    neighbours u of rank(u) * w(u,v) / W(u) + D/N), where w counts shared baskets, W(u)
+    sums u's weights and D is the rank held by items without neighbours.
+
+    No pair is ever built.  An item's W is the sum of (size - 1) over its baskets, and
+    what flows into it is, over its baskets, the basket's total of rank/W less its own: a
+    step is two grouped sums over the baskets, linear in their size and combined
+    before the shuffle, so neither a popular item nor a large basket meets in one task.
+
+    With uniform teleport and redistribution the ranks are the solution of the
+    same equation without D, divided by its sum.  That needs no global value per step, so
+    ``steps_per_checkpoint`` steps run as one plan before the vector is written and its
+    change measured.  Raises an error if ``max_rounds`` steps don't get it below ``tolerance``.
     """
-    both = edges.select(F.col("A").alias("_src"), F.col("B").alias("_dst"), F.col("Weight").alias("_w")).unionByName(
-        edges.select(F.col("B").alias("_src"), F.col("A").alias("_dst"), F.col("Weight").alias("_w"))
-    )
-    out_weight = both.groupBy("_src").agg(F.sum("_w").alias("_out"))
-    # Transition weights are checkpointed hash-partitioned by source, so
-    # each step shuffles only the vertex values.
-    transitions = checkpointed(
-        both.join(out_weight, "_src")
-        .select("_src", "_dst", (F.col("_w") / F.col("_out")).alias("_p"))
-        .repartition("_src")
-    )
-    verts = materialize(vertices.select(F.col(vertex).alias("_v")).distinct())
-    n = verts.count()
+    rows = baskets.select(F.col(basket).alias("_b"), F.col(item).alias("_v"))
+    sizes = rows.groupBy("_b").agg((F.count(F.lit(1)) - 1).alias("_others"))
+    links = rows.join(sizes, "_b").where("_others > 0")
+    held = links.groupBy("_v").agg(F.sum("_others").alias("_w"), F.count(F.lit(1)).alias("_n"))
+    items = materialize(rows.select("_v").distinct().join(held, "_v", "left"))
+    links = materialize(links.select("_b", "_v"))
+    n = items.count()
     if n == 0:
-        return verts.select(F.col("_v").alias(vertex), F.lit(0.0).alias("Rank"))
+        return items.select(F.col("_v").alias(item), F.lit(0.0).alias("Rank"))
     teleport = (1.0 - damping) / n
-    zeros = verts.select("_v", F.lit(0.0).alias("_c"))
 
-    def step(y: DataFrame) -> DataFrame:
-        flow = transitions.join(y.select(F.col("_v").alias("_src"), "_y"), "_src").select(
-            F.col("_dst").alias("_v"), (F.col("_y") * F.col("_p")).alias("_c")
-        )
-        return (
-            flow.unionByName(zeros)
-            .groupBy("_v")
-            .agg((F.lit(teleport) + F.lit(damping) * F.sum("_c")).alias("_y"))
-        )
+    def step(ranks: DataFrame) -> DataFrame:
+        given = ranks.select("_v", "_w", "_n", (F.col("_y") / F.col("_w")).alias("_g"))
+        totals = links.join(given.select("_v", "_g"), "_v").groupBy("_b").agg(F.sum("_g").alias("_t"))
+        flow = links.join(totals, "_b").groupBy("_v").agg(F.sum("_t").alias("_f"))
+        gained = F.coalesce(F.col("_f") - F.col("_n") * F.col("_g"), F.lit(0.0))
+        return given.join(flow, "_v", "left").select("_v", "_w", "_n", (F.lit(teleport) + F.lit(damping) * gained).alias("_y"))
 
-    y = materialize(verts.select("_v", F.lit(1.0 / n).alias("_y")))
+    ranks = materialize(items.withColumn("_y", F.lit(1.0 / n)))
     for _ in range(0, max_rounds, steps_per_checkpoint):
-        nxt = y
+        following = ranks
         for _ in range(steps_per_checkpoint):
-            nxt = step(nxt)
-        nxt = materialize(nxt)
-        change = (
-            nxt.join(y.select("_v", F.col("_y").alias("_prev")), "_v")
-            .agg(F.sum(F.abs(F.col("_y") - F.col("_prev"))))
-            .first()[0]
-        )
-        y = nxt
+            following = step(following)
+        following = materialize(following)
+        before = ranks.select("_v", F.col("_y").alias("_before"))
+        change = following.join(before, "_v").agg(F.sum(F.abs(F.col("_y") - F.col("_before")))).first()[0]
+        ranks = following
         if change < tolerance:
             break
-    total = y.agg(F.sum("_y")).first()[0]
-    return y.select(F.col("_v").alias(vertex), (F.col("_y") / F.lit(total)).alias("Rank"))
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_rounds} steps")
+    total = ranks.agg(F.sum("_y")).first()[0]
+    return ranks.select(F.col("_v").alias(item), (F.col("_y") / F.lit(total)).alias("Rank"))

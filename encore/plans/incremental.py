@@ -1,11 +1,9 @@
 """Incremental loads: merge delivered customers, append new invoices and lines.
 
 A delivery is the set of landing files under one folder (``delivery-007/
-Invoice.csv``).  Appends are written as the delivery's own partition of an
-append table, replacing that partition if it exists, and ids are checked
-against the base table and the other deliveries' partitions.  Running a
-delivery again, or resuming it after a stop, therefore writes the same rows
-once, and an invoice or line is never appended twice.
+Invoice.csv``).  Appends go to the staging and fact tables themselves.  Each id is
+checked against all rows stored there, whichever delivery brought them, so running a
+delivery again, alone or with others, never stores an invoice or line twice.
 """
 
 from __future__ import annotations
@@ -13,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions import line_amount
-from encore.plans.loads import quarantine_name
+from encore.plans.loads import quarantine_name, rejects_of
+from encore.plans.star import fact_invoiceline
 from encore.schemas import CUSTOMER, INVOICE, INVOICE_LINE, StagingTable
 from encore.session import materialize
-from encore.sources.landing import accepted_rows, rejected_lines
+from encore.sources.landing import parse_landing, typed_rows
 from encore.sources.tables import Store
 from encore.sources.warehouse import Warehouse
 
@@ -65,51 +63,53 @@ def new_rows(base_ids: DataFrame, batch: DataFrame, table: StagingTable) -> Data
     return first.join(known, key, "left_anti")
 
 
-def _present_ids(base: DataFrame, warehouse: Warehouse, appended: str, key: str, deliveries: DataFrame) -> DataFrame:
-    ids = base.select(key)
-    if warehouse.exists(appended):
-        others = warehouse.table(appended).join(deliveries, "Delivery", "left_anti")
-        ids = ids.unionByName(others.select(key))
-    return ids
+def quarantine(parsed: DataFrame, table: StagingTable, warehouse: Warehouse) -> None:
+    """Set the parse's rejected lines aside, beside those of files it doesn't hold."""
+    name, rejects = quarantine_name(table), rejects_of(parsed)
+    if warehouse.exists(name):
+        earlier = warehouse.table(name).join(parsed.select("FileName").distinct(), "FileName", "left_anti")
+        rejects = rejects.unionByName(earlier)
+    warehouse.replace(name, rejects)
 
 
-def append_new(
-    base: DataFrame, lines: DataFrame, table: StagingTable, warehouse: Warehouse, appended: str
-) -> DataFrame:
-    """Append the batch's new rows of ``table`` as their delivery's partitions.
+def append_missing(rows: DataFrame, base: DataFrame, name: str, warehouse: Warehouse) -> None:
+    """Append the rows whose id, the first column, the table lacks; start it from ``base``."""
+    if not warehouse.exists(name):
+        warehouse.replace(name, base)
+    key = base.columns[0]
+    stored = warehouse.table(name).select(key).join(rows.select(key), key, "left_semi")
+    warehouse.append(name, materialize(rows.join(stored, key, "left_anti")).select(*warehouse.table(name).columns))
 
-    Returns the rows appended by this batch, with their Delivery.
+
+def append_new(base: DataFrame, lines: DataFrame, table: StagingTable, warehouse: Warehouse) -> DataFrame:
+    """Append the batch's new rows to the staging table.
+
+    ``base`` holds the table's rows before any delivery.  Returns the batch's rows that are
+    new to it, the same on every run, of which a rerun stores none again.
     """
-    key = table.columns[0].name
-    batch = accepted_rows(lines, table, with_position=True)
-    warehouse.replace(quarantine_name(table), rejected_lines(lines, [table]))
-    deliveries = batch.select(delivery_of(F.col("FileName")).alias("Delivery")).distinct()
-    present = _present_ids(base, warehouse, appended, key, deliveries)
-    fresh = materialize(new_rows(present, batch, table))
-    warehouse.overwrite_partitions(appended, fresh, "Delivery")
+    parsed = materialize(parse_landing(lines, [table]))
+    quarantine(parsed, table, warehouse)
+    fresh = materialize(new_rows(base, typed_rows(parsed, table, with_position=True), table)).select(*table.column_names)
+    append_missing(fresh, base.select(*table.column_names), table.name, warehouse)
     return fresh
 
 
 def run_upsert_customers(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     wh = Warehouse(spark)
-    lines = s.landing_line
-    wh.replace(quarantine_name(CUSTOMER), rejected_lines(lines, [CUSTOMER]))
-    merged = materialize(upsert_customers(s.customer, accepted_rows(lines, CUSTOMER, with_position=True)))
-    wh.replace(CUSTOMER.name, merged)
-    return merged
+    parsed = materialize(parse_landing(s.landing_line, [CUSTOMER]))
+    quarantine(parsed, CUSTOMER, wh)
+    return wh.replace(CUSTOMER.name, upsert_customers(s.customer, typed_rows(parsed, CUSTOMER, with_position=True)))
 
 
 def run_append_new_invoices(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    out = append_new(s.invoice, s.landing_line, INVOICE, Warehouse(spark), "Invoice_appended")
-    return out.select(*INVOICE.column_names)
+    return append_new(s.invoice, s.landing_line, INVOICE, Warehouse(spark))
 
 
 def run_append_new_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     wh = Warehouse(spark)
-    out = append_new(s.invoice_line, s.landing_line, INVOICE_LINE, wh, "InvoiceLine_appended")
-    fact = out.select(*INVOICE_LINE.column_names, line_amount().alias("Total"), "Delivery")
-    wh.overwrite_partitions("fact_invoiceline_appended", fact, "Delivery")
-    return fact.drop("Delivery")
+    fact = fact_invoiceline(append_new(s.invoice_line, s.landing_line, INVOICE_LINE, wh))
+    append_missing(fact, fact_invoiceline(s.invoice_line), "fact_invoiceline", wh)
+    return fact

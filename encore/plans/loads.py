@@ -41,56 +41,50 @@ def _counted(spark, label: str, count_col: str, counts: list[tuple[str, int]]) -
     return spark.createDataFrame(counts, f"{label} string, {count_col} bigint")
 
 
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Rejected lines of a parse, with their place and reason."""
+    return parsed.where(F.col("Reason").isNotNull()).select("FileName", "LineNumber", "Line", "Reason")
+
+
 def load_table(lines: DataFrame, table: StagingTable, warehouse: Warehouse) -> DataFrame:
     """Reset one staging table and load its landing files into it.
 
-    The table's lines are parsed once and the parse is kept in the
-    checkpoint folder; accepted rows are appended to the emptied table and
-    rejected lines replace the table's quarantine.  Returns the accepted
-    rows, read from that kept parse.
+    The table's lines are parsed once and the parse is kept in the checkpoint
+    folder; accepted rows replace the table's old ones and rejected lines its
+    quarantine.  Returns the accepted rows as stored.
     """
     parsed = materialize(parse_landing(lines, [table]))
-    warehouse.reset(table.name, table.schema)
-    warehouse.append(table.name, typed_rows(parsed, table))
-    warehouse.replace(
-        quarantine_name(table),
-        parsed.where(F.col("Reason").isNotNull()).select("FileName", "LineNumber", "Line", "Reason"),
-    )
-    return typed_rows(parsed, table)
+    warehouse.replace(quarantine_name(table), rejects_of(parsed))
+    return warehouse.replace(table.name, typed_rows(parsed, table))
 
 
 def load_staging(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Reset and load all eleven staging tables; accepted and rejected per table.
+    """Reset and load all eleven staging tables; accepted and rejected per table."""
+    return load_frames(lines, warehouse)[1]
+
+
+def load_frames(lines: DataFrame, warehouse: Warehouse) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Load all staging tables: the stored rows by table, and the counts per table.
 
     The landing lines are parsed once and the parse kept in the checkpoint
     folder; the eleven table writes, the quarantine and the counts all read
     that copy instead of splitting every line again.
     """
-    warehouse.run_together({t.name: partial(warehouse.reset, t.name, t.schema) for t in STAGING})
     parsed = materialize(parse_landing(lines))
-    writes = {t.name: partial(warehouse.append, t.name, typed_rows(parsed, t)) for t in STAGING}
-    writes[REJECTS_TABLE] = partial(
-        warehouse.replace,
-        REJECTS_TABLE,
-        parsed.where(F.col("Reason").isNotNull()).select("FileName", "LineNumber", "Line", "Reason"),
-    )
-    warehouse.run_together(writes)
+    writes = {t.stored: partial(warehouse.replace, t.name, typed_rows(parsed, t)) for t in STAGING}
+    writes[REJECTS_TABLE] = partial(warehouse.replace, REJECTS_TABLE, rejects_of(parsed))
+    stored = warehouse.run_together(writes)
     counts = parsed.groupBy("TableName").agg(
         F.count_if(F.col("Reason").isNull()).alias("_a"), F.count_if(F.col("Reason").isNotNull()).alias("_r")
     )
     names = lines.sparkSession.createDataFrame([(t.name,) for t in STAGING], "TableName string")
-    return names.join(counts, "TableName", "left").select(
+    return stored, names.join(counts, "TableName", "left").select(
         "TableName",
         F.coalesce("_a", F.lit(0)).cast("bigint").alias("Accepted"),
         F.coalesce("_r", F.lit(0)).cast("bigint").alias("Rejected"),
     )
 
 
-def staging_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The loaded staging tables, keyed by their stored names."""
-    return {t.stored: warehouse.table(t.name) for t in STAGING}
-
-
 def build_star(tables: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Replace the five star tables from staging; TableName and RowCount."""
     builders = {
@@ -102,13 +96,7 @@ def build_star(tables: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
         "dim_date": lambda: star.dim_date(tables["invoice"]),
         "fact_invoiceline": lambda: star.fact_invoiceline(tables["invoice_line"]),
     }
-    # The fact and the track dimension share their join key: both are stored
-    # bucketed on TrackId, so joining them later needs no shuffle.
-    buckets = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
-    layout = {"dim_track": (buckets, "TrackId"), "fact_invoiceline": (buckets, "TrackId")}
-    written = warehouse.run_together(
-        {name: (lambda n=name: warehouse.replace(n, builders[n](), layout.get(n)).count()) for name in STAR_TABLES}
-    )
+    written = warehouse.run_together({name: (lambda n=name: warehouse.replace(n, builders[n]()).count()) for name in STAR_TABLES})
     return _counted(warehouse.spark, "TableName", "RowCount", [(n, written[n]) for n in STAR_TABLES])
 
 
@@ -139,9 +127,13 @@ def drop_staging(warehouse: Warehouse) -> None:
 
 
 def refresh(lines: DataFrame, warehouse: Warehouse, keep_staging: bool = False) -> DataFrame:
-    """Full rebuild from the landing lines: load, build the star, drop staging."""
-    load_staging(lines, warehouse)
-    counts = build_star(staging_frames(warehouse), warehouse)
+    """Full rebuild from the landing lines: load, build the star, drop staging.
+
+    The star is built from the rows that this run stored, whatever other jobs do to
+    the staging tables meanwhile.
+    """
+    stored, _ = load_frames(lines, warehouse)
+    counts = build_star(stored, warehouse)
     if not keep_staging:
         drop_staging(warehouse)
     return counts
@@ -207,9 +199,7 @@ run_load_track = _load_one("Track")
 
 def _replace_star(name: str, build):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        frame = build(spark, root)
-        Warehouse(spark).replace(name, frame)
-        return frame
+        return Warehouse(spark).replace(name, build(spark, root))
 
     run.__name__ = f"run_{name}"
     run.__doc__ = f"Build {name} from the delivered tables, replace the warehouse table, return the rows."

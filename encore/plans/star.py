@@ -106,11 +106,7 @@ def fact_sales_enriched(invoice_line: DataFrame, invoice: DataFrame, customer: D
     """
     fact = fact_invoiceline(invoice_line)
     inv = invoice.select("InvoiceId", "CustomerId", F.col("InvoiceDate").alias("DateKey"))
-    reps = (
-        customer.where(F.col("SupportRepId").isNotNull())
-        .select("CustomerId", F.col("SupportRepId").alias("EmployeeId"))
-        .distinct()
-    )
+    reps = customer.select("CustomerId", F.col("SupportRepId").alias("EmployeeId")).distinct()
     out = fact.join(inv, "InvoiceId", "left").join(reps, "CustomerId", "left")
     return out.select(
         "InvoiceLineId", "InvoiceId", "TrackId", "CustomerId", "EmployeeId", "DateKey",
@@ -169,7 +165,7 @@ FROM invoice_line
 
 FACT_SALES_ENRICHED_SQL = """
 WITH reps AS (
-  SELECT DISTINCT CustomerId, SupportRepId FROM store_customer WHERE SupportRepId IS NOT NULL
+  SELECT DISTINCT CustomerId, SupportRepId FROM store_customer
 )
 SELECT l.InvoiceLineId, l.InvoiceId, l.TrackId, i.CustomerId, r.SupportRepId AS EmployeeId,
        i.InvoiceDate AS DateKey, l.UnitPrice, l.Quantity, l.UnitPrice * l.Quantity AS Total

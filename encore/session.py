@@ -48,16 +48,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/frames/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` that keeps its partitioning.
-
-    For inputs that every round of an iteration joins again (a graph's
-    links, partitioned by source): Spark remembers how the checkpointed
-    rows are partitioned, so the rounds shuffle only the other side.  The
-    checkpoint lives under :func:`checkpoint_root` and survives the loss of
-    executors.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -1,28 +1,29 @@
 """Tables of the warehouse: staging, star, reports and quarantine.
 
-All tables live in one schema of the session catalog.  Each is stored as
-Parquet at an explicit path under the schema's folder, by default inside
-the session's ``spark.sql.warehouse.dir`` (on a cluster, shared storage).
-Storing at explicit paths means a rerun in a fresh session overwrites what
-an earlier run left there instead of failing on an existing location.
-
-A replace writes the new rows over the table's path and re-registers it;
-it is not atomic, so a failed job is recovered by running it again, which
-every job here allows.  A table must not be replaced by a query that reads
-that same table; :meth:`Warehouse.replace_with` goes through a side copy
-for that case.
+All tables live in one schema of the session catalog.  Every replace writes a new
+folder below the schema's location, by default inside ``spark.sql.warehouse.dir`` (on a
+cluster, shared storage), and only then points the catalog at it.  Jobs that replace
+the same table side by side therefore never touch each other's files, a stopped job
+leaves the old version in place, and a query may read the table that its result
+replaces.  Folders of replaced versions stay, since running queries may still read
+them; the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 DEFAULT_SCHEMA = "music_store"
 
+#: Held while a catalog entry moves to a new folder: the drop and the create belong together.
+_SWITCH = Lock()
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, schema: str = DEFAULT_SCHEMA, location: str | None = None):
@@ -30,80 +31,51 @@ class Warehouse:
         self.schema = schema
         root = location or spark.conf.get("spark.sql.warehouse.dir")
         self.location = f"{root.rstrip('/')}/{schema}.db"
-        self._written: set[str] = set()
+        self._written: dict[str, list[str]] = {}
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
 
     def qualified(self, name: str) -> str:
         return f"`{self.schema}`.`{name}`"
 
-    def path(self, name: str) -> str:
-        return f"{self.location}/{name.lower()}"
-
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.schema}.{name}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def _write(self, name: str, df: DataFrame, mode: str, bucket_by: tuple[int, str] | None = None) -> DataFrame:
-        writer = df.write.mode(mode).format("parquet").option("path", self.path(name))
-        if bucket_by is not None:
-            buckets, column = bucket_by
-            writer = writer.bucketBy(buckets, column).sortBy(column)
-        writer.saveAsTable(self.qualified(name))
-        self._written.add(name.lower())
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.table(name)
-
-    def replace(self, name: str, df: DataFrame, bucket_by: tuple[int, str] | None = None) -> DataFrame:
-        """Replace the table with the rows of ``df`` and return it read back.
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace the table with the rows of ``df`` and return them as written.
 
-        With ``bucket_by=(n, column)`` the table is stored in n buckets
-        hashed and sorted on the column, so later joins of tables bucketed
-        the same way on that column need no shuffle.
+        The returned frame reads this version's own folder, so it keeps its rows
+        when a later job replaces the table again.
         """
-        return self._write(name, df, "overwrite", bucket_by)
-
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.location}/{name.lower()}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._written.setdefault(name.lower(), []).append(path)
+        with _SWITCH:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.catalog.createTable(f"{self.schema}.{name}", path=path, source="parquet", schema=df.schema)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def register(self, name: str, path: str) -> None:
+        """Point the table at a folder of partitioned Parquet that a stream fills."""
+        with _SWITCH:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.catalog.createTable(f"{self.schema}.{name}", path=path, source="parquet")
+            self.spark.catalog.recoverPartitions(f"{self.schema}.{name}")
+
+    def append(self, name: str, df: DataFrame) -> None:
         """Append the rows of ``df`` to the table, creating it if missing."""
-        return self._write(name, df, "append")
+        if not self.exists(name):
+            self.replace(name, df)
+            return
+        df.write.mode("append").format("parquet").saveAsTable(self.qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
 
     def reset(self, name: str, schema: StructType) -> DataFrame:
         """Make the table exist, typed and empty."""
         return self.replace(name, self.spark.createDataFrame([], schema))
 
-    def replace_with(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table with rows computed from the table itself.
-
-        The rows are first written to a side table, which is then copied
-        over the target and dropped.
-        """
-        side = f"{name}__next"
-        self.replace(side, df)
-        out = self.replace(name, self.table(side))
-        self.drop(side)
-        return out
-
-    def overwrite_partitions(self, name: str, df: DataFrame, column: str) -> DataFrame:
-        """Replace only the partitions of ``column`` that ``df`` holds rows for.
-
-        Other partitions keep their rows, so writing one delivery's rows
-        twice leaves one copy: a rerun or a restart after a stop never
-        doubles them.  Returns the whole table read back.
-        """
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(self.path(name))
-        )
-        self._written.add(name.lower())
-        if not self.exists(name):
-            self.spark.catalog.createTable(f"{self.schema}.{name}", path=self.path(name), source="parquet")
-        self.spark.catalog.recoverPartitions(f"{self.schema}.{name}")
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.table(name)
-
     def run_together(self, steps: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Run independent table writes as concurrent Spark jobs.
 
@@ -117,11 +89,9 @@ class Warehouse:
             return {name: future.result() for name, future in futures.items()}
 
     def drop(self, name: str) -> None:
-        """Drop the table; its files go too if this warehouse wrote them."""
+        """Drop the table; the folders that this object wrote for it go too."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        if name.lower() in self._written:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            fs.delete(path, True)
-            self._written.discard(name.lower())
+        jvm = self.spark.sparkContext._jvm
+        for folder in self._written.pop(name.lower(), []):
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -8,13 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from encore.functions import as_money, money_total, week_start, year_quarter
-from encore.functions.calendar import utc_day, wall_clock_as_utc
+from encore.functions.calendar import wall_clock_as_utc
+from encore.plans.loads import REJECTS_TABLE
 from encore.schemas import INVOICE, INVOICE_LINE, LANDING_LINE, STAGING
 from encore.sources.landing import parse_landing, typed_rows
 from encore.sources.tables import table_path
+from encore.sources.warehouse import Warehouse
 from encore.streaming.common import (
     BATCH,
     drain,
@@ -34,8 +36,9 @@ def landing_ingest_stream(spark: SparkSession, source: str, max_files: int | Non
 
     Each micro-batch is parsed once (cached for the batch), its accepted
     rows go to the staging tables and its rejects to quarantine, all as the
-    batch's own partition.  Returns accepted and rejected lines per staging
-    table over everything ingested so far.
+    batch's own partition, which a replay after a stop replaces.  The catalog's
+    staging tables then show all that has arrived.  Returns accepted and
+    rejected lines per staging table over everything ingested so far.
     """
     folder = job_folder(spark, "landing_ingest", source)
 
@@ -66,6 +69,10 @@ def landing_ingest_stream(spark: SparkSession, source: str, max_files: int | Non
         .start()
     )
     drain(query)
+    warehouse = Warehouse(spark)
+    for table in STAGING:
+        warehouse.register(table.name, f"{folder}/tables/{table.name}")
+    warehouse.register(REJECTS_TABLE, f"{folder}/rejects")
     counts = read_output(spark, f"{folder}/counts", StructType([*COUNTS.fields, StructField(BATCH, LongType())]))
     totals = counts.groupBy("TableName").agg(F.sum("Accepted").alias("_a"), F.sum("Rejected").alias("_r"))
     names = spark.createDataFrame([(t.name,) for t in STAGING], "TableName string")
@@ -195,25 +202,30 @@ def quarter_revenue_watermark_stream(
 ) -> DataFrame:
     """Quarterly revenue from invoices that arrive within the lateness allowance.
 
-    Invoices are summed per calendar day in event time with a watermark of
-    ``lateness`` behind the latest invoice date seen.  A day is emitted
-    once the watermark passes its end, and an invoice for a day already
-    closed is dropped.  Quarters are the sums of their emitted days; a
-    quarter is closed when its last day has been emitted.
+    The watermark follows the latest invoice date seen, ``lateness`` behind it.  A quarter
+    stays open until the watermark passes its end, however late its invoices
+    come; then its revenue is emitted once, and later invoices for it are
+    dropped.  Returns the closed quarters.
     """
     folder = job_folder(spark, f"quarter_revenue_{lateness.replace(' ', '')}", source)
     out = f"{folder}/output"
-    days = (
+    allowed = spark.range(1).select(F.expr(f"cast(interval {lateness} as interval day to second)").alias("i")).first()[0]
+    # Grouping by a quarter's end tells Spark when its state is complete, once the
+    # column is marked as carrying the event time.
+    marked = {"spark.watermarkDelayMs": int(allowed.total_seconds() * 1000)}
+    end = wall_clock_as_utc(F.add_months(F.trunc("InvoiceDate", "quarter"), 3).cast("timestamp_ntz"))
+    quarters = (
         read_stream(spark, source, INVOICE.schema, max_files)
         .where(F.col("InvoiceDate").isNotNull())
         .withColumn("_t", wall_clock_as_utc(F.col("InvoiceDate")))
         .withWatermark("_t", lateness)
-        .groupBy(F.window("_t", "1 day"))
+        .select(end.alias("_end", metadata=marked), year_quarter(F.col("InvoiceDate")).alias("YearQ"), "Total")
+        .groupBy("_end", "YearQ")
         .agg(F.count(F.lit(1)).alias("Invoices"), money_total("Total").alias("Revenue"))
-        .select(utc_day(F.col("window.start")).alias("Day"), "Invoices", "Revenue")
+        .select("YearQ", "Invoices", "Revenue")
     )
     query = (
-        days.writeStream.format("parquet")
+        quarters.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .outputMode("append")
@@ -221,22 +233,8 @@ def quarter_revenue_watermark_stream(
         .start()
     )
     drain(query)
-    schema = StructType(
-        [
-            StructField("Day", DateType()),
-            StructField("Invoices", LongType()),
-            StructField("Revenue", DecimalType(28, 6)),
-        ]
-    )
-    emitted = read_output(spark, out, schema)
-    day = F.col("Day")
-    quarter_end = F.add_months(F.trunc(day, "quarter"), 3)
-    return emitted.groupBy(year_quarter(day).alias("YearQ")).agg(
-        F.sum("Invoices").cast("bigint").alias("Invoices"),
-        as_money(F.sum("Revenue")).alias("TotalRevenue"),
-        F.count(F.lit(1)).alias("DaysEmitted"),
-        F.max(F.date_add(day, 1) == quarter_end).alias("Closed"),
-    )
+    schema = StructType([StructField("YearQ", StringType()), StructField("Invoices", LongType()), StructField("Revenue", DecimalType(28, 6))])
+    return read_output(spark, out, schema).select("YearQ", "Invoices", as_money(F.col("Revenue")).alias("TotalRevenue"))
 
 
 def run_stream_landing_ingest(spark: SparkSession, root: str) -> DataFrame:

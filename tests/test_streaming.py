@@ -27,6 +27,7 @@ def test_landing_ingest_matches_batch_load(spark):
     again = {r["TableName"]: (r["Accepted"], r["Rejected"]) for r in jobs.landing_ingest_stream(spark, src, max_files=1).collect()}
     want = {r["TableName"]: (r["Accepted"], r["Rejected"]) for r in landing.load_counts(lines).collect()}
     assert first == want == again
+    assert spark.table("music_store.Invoice").count() == want["Invoice"][0]
 
 
 def test_dedup_keeps_one_row_per_line(spark):
@@ -75,18 +76,18 @@ def test_quarter_watermark_drops_late_invoices(spark):
         return (i, 1, dt.datetime.fromisoformat(day), None, None, None, "NO", None, total)
 
     folder = tempfile.mkdtemp(prefix="stream-wm-")
-    # Made-up arrival order: a quarter moves on, then one invoice arrives late.
+    # Made-up arrival order: 3 comes five weeks late while its quarter is open, 5 after it closed.
     batches = [
-        [inv(1, "2024-01-10 10:00:00", 1.0), inv(2, "2024-02-01 00:00:00", 2.0)],
-        [inv(3, "2024-05-20 00:00:00", 4.0)],
-        [inv(4, "2024-01-15 00:00:00", 100.0), inv(5, "2024-09-01 00:00:00", 8.0)],
+        [inv(1, "2024-01-10 10:00:00", 1.0), inv(2, "2024-02-21 00:00:00", 2.0)],
+        [inv(3, "2024-01-12 00:00:00", 10.0)],
+        [inv(4, "2024-05-20 00:00:00", 4.0)],
+        [inv(7, "2024-06-01 00:00:00", 5.0)],
+        [inv(5, "2024-01-15 00:00:00", 100.0), inv(6, "2024-09-01 00:00:00", 8.0)],
     ]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, INVOICE.schema).coalesce(1).write.parquet(f"{folder}/data/part{i}")
-    src = f"{folder}/data/*"
-    got = {r["YearQ"]: r for r in jobs.quarter_revenue_watermark_stream(spark, src, "7 days", max_files=1).collect()}
-    assert got["2024-1"]["TotalRevenue"] == 3.0  # the late 100.0 is dropped
-    assert got["2024-2"]["TotalRevenue"] == 4.0
+    got = jobs.quarter_revenue_watermark_stream(spark, f"{folder}/data/*", "7 days", max_files=1).collect()
+    assert sorted((r["YearQ"], r["Invoices"], r["TotalRevenue"]) for r in got) == [("2024-1", 3, 13.0), ("2024-2", 2, 9.0)]
 
 
 def test_dedup_handles_one_line_with_most_copies(spark):
