@@ -172,6 +172,10 @@ class Encoder:
         self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
         self.score, self.loss = np.zeros(0), np.zeros(0)
 
+    def segment(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, bounds, scores and second-best losses of units not seen before."""
+        return segment(self.vocabulary, data, starts, sizes)
+
     def learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         new, first = np.unique(hashes, return_index=True)
         at = np.searchsorted(self.known, new)
@@ -183,7 +187,7 @@ class Encoder:
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // GROUP_BYTES)) + 1
         for part in np.split(np.arange(len(new)), cuts):
             if len(part):
-                ids, bounds, score, loss = segment(self.vocabulary, data, starts[first[part]], sizes[part])
+                ids, bounds, score, loss = self.segment(data, starts[first[part]], sizes[part])
                 self.bounds = np.append(self.bounds, bounds[1:] + self.bounds[-1])
                 self.ids = np.append(self.ids, ids.astype(np.int32))
                 self.score, self.loss = np.append(self.score, score), np.append(self.loss, loss)

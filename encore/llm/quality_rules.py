@@ -14,17 +14,17 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.pieces import MODEL_FILE, Encoder
 from encore.llm.textblocks import SPACES, RangeHash, mix, text_blocks, word_bounds
 from encore.session import materialize
 
-MODEL_FILE = "piece_bpe_32k.model"
-
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
@@ -56,13 +56,36 @@ SPREAD = 4.0
 MIN_DOCS = 100
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    """The vocabulary, loaded once per worker process, and which ids are bytes."""
-    import sentencepiece
+class Tokenizer(Encoder):
+    """Splits texts into the tokens that the vocabulary's own library gives them.
+
+    No token reaches from a word into the space after it, so each different word, with the
+    spaces before it, goes through the library once.
+    """
+
+    def __init__(self, path: str):
+        import sentencepiece
 
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    return model, np.array([model.is_byte(i) for i in range(model.get_piece_size())])
+        super().__init__(path)
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.is_byte = np.zeros(len(self.vocabulary.text), bool)
+        self.is_byte[self.vocabulary.bytes] = True
+
+    def segment(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        # The library puts the first space back.
+        units = [data[a + 1 : a + n].tobytes().decode() for a, n in zip(starts.tolist(), sizes.tolist())]
+        tokens = self.model.encode(units, num_threads=1)
+        # A space alone is no text to the library, but one token at a text's end.
+        tokens = [t or [self.vocabulary.ids[b" "]] for t in tokens]
+        bounds = np.append(0, np.cumsum([len(t) for t in tokens]))
+        unused = np.zeros(len(units))
+        return np.fromiter(chain.from_iterable(tokens), np.int64, int(bounds[-1])), bounds, unused, unused
+
+
+@lru_cache(maxsize=2)
+def tokenizer(path: str) -> Tokenizer:
+    """One per worker process, so that partitions share the words it has seen."""
+    return Tokenizer(path)
 
 
 def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -95,7 +118,7 @@ def scripts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _measure(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, is_byte = _tokenizer(path)
+        own = tokenizer(path)
         for rows, data, offsets in text_blocks(batches):
             size = len(rows)
             starts, ends = word_bounds(data, offsets)
@@ -122,9 +145,8 @@ def _measure(path: str):
             for back in (1, 2):
                 repeated[back:] |= twice[: len(starts) - back] if len(starts) > back else False
 
-            tokens = model.encode(rows.column("text").fill_null("").to_pylist(), num_threads=1)
-            n_tokens = np.array([len(t) for t in tokens])
-            flat = np.fromiter((i for t in tokens for i in t), np.int64, int(n_tokens.sum()))
+            flat, token_bounds = own.encode(data, offsets)[:2]
+            n_tokens = np.diff(token_bounds)
             token_text = np.repeat(np.arange(size), n_tokens)
             key = np.sort((token_text << 32) | flat)
             edge = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
@@ -135,7 +157,7 @@ def _measure(path: str):
                 [
                     rows.column("lang"), rows.column("id"), n_words, per_text(character & ~SPACES[data], offsets), per_text(SYMBOLS[data], offsets),
                     dup_lines, per_text(repeated, bounds), n_tokens, per_text(character, offsets) / total,
-                    np.bincount(token_text, is_byte[flat], size) / total,
+                    np.bincount(token_text, own.is_byte[flat], size) / total,
                     np.where(n_tokens > 1, bits / np.log2(np.maximum(total, 2)), 1.0),
                     pa.array(np.array(list(BANDS))[scripts(data, offsets)]),
                 ],
