@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from encore.plans import dashboard, star
 from encore.schemas import BY_NAME, DASHBOARD_REPORTS, STAGING, STAR_TABLES, StagingTable
+from encore.sources.files import read_lines
 from encore.sources.landing import parse_landing, rejected_lines, typed_rows
 from encore.session import materialize
 from encore.sources.tables import Store
@@ -63,6 +64,26 @@ def load_staging(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return load_frames(lines, warehouse)[1]
 
 
+def _store(parsed: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace all staging tables and the quarantine; the stored rows by table."""
+    writes = {t.stored: partial(warehouse.replace, t.name, typed_rows(parsed, t)) for t in STAGING}
+    writes[REJECTS_TABLE] = partial(warehouse.replace, REJECTS_TABLE, rejects_of(parsed))
+    return warehouse.run_together(writes)
+
+
+def load_folder(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
+    """Load the CSV files below a folder into the staging tables, with a log of every line.
+
+    A file feeds the staging table it is named after; other files are left alone.  Returns
+    FileName, LineNumber, Reason (NULL for an accepted line) and the accepted line's Fields.
+    """
+    parsed = materialize(parse_landing(read_lines(spark, folder)))
+    _store(parsed, warehouse)
+    values = F.array(*[c for c in parsed.columns if c.startswith("_v")])
+    width = F.create_map(*[F.lit(x) for t in STAGING for x in (t.name, len(t.columns))])[F.col("TableName")]
+    return parsed.select("FileName", "LineNumber", "Reason", F.when(F.col("Reason").isNull(), F.slice(values, F.lit(1), width)).alias("Fields"))
+
+
 def load_frames(lines: DataFrame, warehouse: Warehouse) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load all staging tables: the stored rows by table, and the counts per table.
 
@@ -71,9 +92,7 @@ def load_frames(lines: DataFrame, warehouse: Warehouse) -> tuple[dict[str, DataF
     that copy instead of splitting every line again.
     """
     parsed = materialize(parse_landing(lines))
-    writes = {t.stored: partial(warehouse.replace, t.name, typed_rows(parsed, t)) for t in STAGING}
-    writes[REJECTS_TABLE] = partial(warehouse.replace, REJECTS_TABLE, rejects_of(parsed))
-    stored = warehouse.run_together(writes)
+    stored = _store(parsed, warehouse)
     counts = parsed.groupBy("TableName").agg(
         F.count_if(F.col("Reason").isNull()).alias("_a"), F.count_if(F.col("Reason").isNotNull()).alias("_r")
     )

@@ -76,3 +76,7 @@ class Store:
     @property
     def landing_line(self) -> DataFrame:
         return self.table("landing_line")
+
+    @property
+    def delivery_line(self) -> DataFrame:
+        return self.table("delivery_line")
