@@ -52,6 +52,8 @@ BANDS = {
 
 #: Half the width of a language's band in standard deviations.
 SPREAD = 4.0
+#: Keys that one language's documents are dealt over.
+PARTS = 256
 #: A language with fewer documents has no band of its own.
 MIN_DOCS = 100
 
@@ -196,7 +198,10 @@ def measure_quality(docs: DataFrame, vocabulary: str, bands: dict[str, Band] = B
         .select("lang", F.col("q")[1].alias("middle"), (SPREAD / 1.349 * (F.col("q")[2] - F.col("q")[0])).alias("reach"))
     )
     near = F.coalesce(F.abs(F.col("chars_per_token") - F.col("middle")) <= F.col("reach"), F.lit(True))
-    return found.join(usual, "lang", "left").withColumn("kept", ~F.col("base_failed") & fits & near).drop("middle", "reach")
+    # Most documents can be in one language, so each language is dealt over several keys.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
+    usual = usual.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
+    return found.select("*", part).join(usual, ["lang", "part"], "left").withColumn("kept", ~F.col("base_failed") & fits & near).drop("middle", "reach", "part")
 
 
 def run_quality_rules(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
