@@ -5,7 +5,8 @@ tokens of a typical length, seldom needs the byte fallback and uses its tokens
 with a typical entropy.  Markup, random strings and wrong encodings leave those
 bands.  A vocabulary serves scripts and languages unevenly, so wide bands are stated
 per script, and a language's own band for characters per token follows from all of its
-documents: the median and four standard deviations, estimated from the quartiles.
+documents: the median and four standard deviations, estimated from the quartiles.  Copies
+and near-copies count once there, so that a text does not narrow the band by being repeated.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ BANDS = {
 
 #: Half the width of a language's band in standard deviations.
 SPREAD = 4.0
+#: Least half width of a language's band in characters per token, a little less than prose needs.
+LEAST_REACH = 0.15
 #: Keys that one language's documents are dealt over.
 PARTS = 256
 #: A language with fewer documents has no band of its own.
@@ -143,6 +146,12 @@ def _measure(path: str):
             whole = np.flatnonzero(word_text[2:] == word_text[:-2]) if len(starts) > 2 else np.zeros(0, np.int64)
             twice = np.zeros(len(starts) + 2, bool)
             twice[whole[repeats(windows[whole], word_text[whole])[0]]] = True
+            # The smallest hash of a text's windows: two texts share it as often as they share windows.
+            least = np.zeros(size, np.uint64)
+            some = np.flatnonzero(n_words > 2)
+            if len(some):
+                edges = np.searchsorted(whole, bounds[some])
+                least[some] = np.minimum.reduceat(windows[whole], edges)
             repeated = twice[: len(starts)].copy()
             for back in (1, 2):
                 repeated[back:] |= twice[: len(starts) - back] if len(starts) > back else False
@@ -161,9 +170,9 @@ def _measure(path: str):
                     dup_lines, per_text(repeated, bounds), n_tokens, per_text(character, offsets) / total,
                     np.bincount(token_text, own.is_byte[flat], size) / total,
                     np.where(n_tokens > 1, bits / np.log2(np.maximum(total, 2)), 1.0),
-                    pa.array(np.array(list(BANDS))[scripts(data, offsets)]),
+                    pa.array(np.array(list(BANDS))[scripts(data, offsets)]), least.view(np.int64),
                 ],
-                ["lang", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "chars_per_token", "byte_share", "entropy", "script"],
+                ["lang", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "chars_per_token", "byte_share", "entropy", "script", "least_window"],
             )
 
     return run
@@ -181,7 +190,7 @@ def measure_quality(docs: DataFrame, vocabulary: str, bands: dict[str, Band] = B
     found = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("")).alias("lang")).mapInArrow(
         _measure(vocabulary),
         f"lang string, doc_id {docs.schema[doc_id].dataType.simpleString()}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, entropy double, script string",
+        "n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, entropy double, script string, least_window long",
     )
     fits = F.lit(False)
     for script, band in bands.items():
@@ -192,16 +201,17 @@ def measure_quality(docs: DataFrame, vocabulary: str, bands: dict[str, Band] = B
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     found = materialize(found.withColumn("base_failed", failed))
     usual = (
-        found.where("not base_failed").groupBy("lang")
+        found.where("not base_failed").groupBy("lang", "least_window").agg(F.avg("chars_per_token").alias("chars_per_token"))
+        .groupBy("lang")
         .agg(F.percentile_approx("chars_per_token", [0.25, 0.5, 0.75]).alias("q"), F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= MIN_DOCS)
-        .select("lang", F.col("q")[1].alias("middle"), (SPREAD / 1.349 * (F.col("q")[2] - F.col("q")[0])).alias("reach"))
+        .select("lang", F.col("q")[1].alias("middle"), F.greatest(F.lit(LEAST_REACH), SPREAD / 1.349 * (F.col("q")[2] - F.col("q")[0])).alias("reach"))
     )
     near = F.coalesce(F.abs(F.col("chars_per_token") - F.col("middle")) <= F.col("reach"), F.lit(True))
     # Most documents can be in one language, so each language is dealt over several keys.
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
     usual = usual.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
-    return found.select("*", part).join(usual, ["lang", "part"], "left").withColumn("kept", ~F.col("base_failed") & fits & near).drop("middle", "reach", "part")
+    return found.select("*", part).join(usual, ["lang", "part"], "left").withColumn("kept", ~F.col("base_failed") & fits & near).drop("middle", "reach", "part", "least_window")
 
 
 def run_quality_rules(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -37,3 +37,15 @@ def test_counts_and_verdict(spark, tmp_path):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == plain(text), text
         assert not (r.base_failed and r.kept)
     assert got[len(texts) - 2].kept and not got[len(texts) - 1].kept and not got[len(texts) - 1].base_failed
+
+
+def test_copies_do_not_reject_other_documents(spark, tmp_path):
+    # Made-up articles: one stands 300 times, exactly or with a new last word, beside 120 different ones.
+    rng = random.Random(2)
+    words = "The people who live near the old river often walk along its banks and talk about the weather of each day".split()
+    article = lambda: " ".join(rng.choices(words, k=150))
+    copied = article()
+    texts = [copied] * 150 + [f"{copied} {rng.choice(words)}" for _ in range(150)] + [article() for _ in range(120)]
+    spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = run_quality_rules(spark, str(tmp_path)).where("not base_failed").collect()
+    assert len(rows) == len(texts) and all(r.kept for r in rows)
