@@ -4,7 +4,8 @@ The words of known licence texts are indexed in one generalised suffix automaton
 A document's words stream through it, which gives the longest licence passage that
 ends at each word (matching statistics).  Long matches of one licence in the right order
 are chained over small gaps, and a chain that covers enough of the licence's
-text is reported with its span.  Fixed phrases that name a licence are found too.
+text is reported with its span.  In a notice of one line a single word can name another
+licence, so no gap is allowed there; where passages overlap, the longest decides.  Fixed phrases that name a licence are found too.
 """
 
 from __future__ import annotations
@@ -51,12 +52,28 @@ TEMPLATES = (
     ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
     General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
     option) any later version."""),
+    ("lgpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+    Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+    your option) any later version."""),
+    ("lgpl", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+    Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at
+    your option) any later version."""),
+    ("agpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+    Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+    your option) any later version."""),
     ("gpl-3", "licensed under the GNU General Public License, version 3"),
     ("gpl-2", "licensed under the GNU General Public License, version 2"),
+    ("lgpl-3", "licensed under the GNU Lesser General Public License, version 3"),
+    ("lgpl-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("agpl-3", "licensed under the GNU Affero General Public License, version 3"),
     ("mpl-2", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
     MPL was not distributed with this file, You can obtain one at"""),
     ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc-sa", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 )
 
 
@@ -68,12 +85,16 @@ def licence_words(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class LicenceRules:
-    """``least``: words of a match; ``gap``: words between chained matches; ``covered``: share of the text."""
+    """``least``: words of a match; ``gap``: words between chained matches; ``covered``: share of the text.
+
+    A gap is at most a quarter of the licence's text; a text under ``short`` words allows none.
+    """
 
     phrases: tuple = tuple(PHRASES.items())
     templates: tuple = TEMPLATES
     least: int = 4
     gap: int = 12
+    short: int = 20
     covered: float = 0.8
 
 
@@ -107,21 +128,43 @@ class _Index:
         found = []
         for template, parts in pieces.items():
             parts.sort()
+            size = self.sizes[template]
+            gap = min(self.rules.gap, size // 4) if size >= self.rules.short else 0
             chains: list[tuple[int, int]] = []  # words covered and first word, by last part
             for i, (begin, _, low, _) in enumerate(parts):
                 best, j = (0, begin), i - 1
-                while j >= 0 and parts[j][0] >= begin - self.rules.gap - self.sizes[template]:
-                    if 0 <= begin - parts[j][1] <= self.rules.gap and parts[j][3] <= low:
+                while j >= 0 and parts[j][0] >= begin - gap - size:
+                    if 0 <= begin - parts[j][1] <= gap and parts[j][3] <= low:
                         best = max(best, chains[j], key=lambda c: c[0])
                     j -= 1
                 chains.append((best[0] + parts[i][1] - begin, best[1]))
             by_start: dict[int, tuple[float, int]] = {}
             for (covered, first), part in zip(chains, parts):
-                share = covered / self.sizes[template]
+                share = covered / size
                 if share >= self.rules.covered:
                     by_start[first] = max(by_start.get(first, (0, 0)), (share, part[1]))
-            found += [(self.rules.templates[template][0], first, last, share) for first, (share, last) in by_start.items()]
-        return sorted(found, key=lambda s: (s[1], s[2], s[0]))
+            label = self.rules.templates[template][0]
+            found += [(share * size, (label, first, last, share)) for first, (share, last) in by_start.items()]
+        return longest(found)
+
+
+def longest(found: list[tuple[float, tuple[str, int, int, float]]]) -> list[tuple[str, int, int, float]]:
+    """Of (words, span) that overlap, the spans with the most words, then the largest share."""
+    groups: list[list] = []
+    stop = -1
+    for words, span in sorted(found, key=lambda f: f[1][1:3]):
+        if span[1] >= stop:
+            groups.append([])
+        groups[-1].append(((round(words), span[3]), span))
+        stop = max(stop, span[2])
+    out = set()
+    for group in groups:
+        kept: list = []
+        for rank, span in sorted(group, reverse=True):
+            if all(span[2] <= s[1] or s[2] <= span[1] or rank == r for r, s in kept):
+                kept.append((rank, span))
+        out.update(s for _, s in kept)
+    return sorted(out, key=lambda s: (s[1], s[2], s[0]))
 
 
 @lru_cache(maxsize=4)

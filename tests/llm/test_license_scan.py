@@ -4,7 +4,7 @@ from encore.llm.license_scan import TEMPLATES, licence_words, run_license_scan,
 
 
 def test_phrases_and_texts(spark, tmp_path):
-    mit, gpl = TEMPLATES[0][1], TEMPLATES[5][1]
+    mit, gpl = TEMPLATES[0][1], dict(TEMPLATES)["gpl-3"]
     broken = mit.replace("free of charge", "gratis, free of any charge").replace("merge, ", "")
     texts = [
         "Released UNDER the MIT-License. And again: under the mit license, under the mit license",
@@ -24,3 +24,27 @@ def test_phrases_and_texts(spark, tmp_path):
     assert (got[3].labels, got[3].n_base, got[3].first_word, got[3].last_word) == ("apache-2,cc-by-nc", 2, 0, 3)
     assert [(got[i].labels, got[i].score) for i in range(4, len(texts))] == [("", 0.0)] * (len(texts) - 4)
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_one_word_names_another_licence(spark):
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License " \
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    cc = "licensed under a Creative Commons {} 4.0 International License"
+    texts = {
+        cc.format("Attribution-NonCommercial-NoDerivatives"): ["cc-by-nc-nd"],
+        cc.format("Attribution-NonCommercial-ShareAlike"): ["cc-by-nc-sa"],
+        cc.format("Attribution-NonCommercial"): ["cc-by-nc"],
+        cc.format("Attribution-NoDerivatives"): ["cc-by-nd"],
+        cc.format("Attribution-ShareAlike"): ["cc-by-sa"],
+        cc.format("Attribution"): ["cc-by"],
+        "licensed under the GNU Affero General Public License, version 3": ["agpl-3"],
+        "licensed under the GNU Lesser General Public License, version 3": ["lgpl-3"],
+        "licensed under the GNU Imaginary General Public License, version 3": [],
+        notice.format("General"): ["gpl"],
+        notice.format("Lesser General"): ["lgpl"],
+        notice.format("Affero General"): ["agpl"],
+        f"{cc.format('Attribution')} and {notice.format('General')}": ["cc-by", "gpl"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [s.label for s in r.spans] for r in scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
