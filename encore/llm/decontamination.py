@@ -91,26 +91,32 @@ def _folded(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _contained(index: ItemIndex, data: np.ndarray, offsets: np.ndarray, words: int, least: float) -> list[tuple[int, int, float]]:
+    """(text, item, share of shingles) of the items that a block's texts contain."""
+    hashes, bounds, whole = shingles(data, offsets, words)
+    if not len(hashes):
+        return []
+    pairs = set()
+    for item, start, end in index.candidates(hashes):
+        first = int(np.searchsorted(bounds, start, "right")) - 1
+        last = int(np.searchsorted(bounds, min(end, len(hashes)), "left"))
+        pairs.update((doc, item) for doc in range(first, last))
+    found, texts = [], {}
+    for doc, item in sorted(pairs):
+        if doc not in texts:
+            own = slice(bounds[doc], bounds[doc + 1])
+            texts = {doc: np.unique(hashes[own][whole[own]])}
+        share = np.isin(index.sets[item], texts[doc], assume_unique=True).mean()
+        if share >= least:
+            found.append((doc, item, share))
+    return found
+
+
 def _search(items: list[tuple[object, str]], words: int, least: float, minima: int, item_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(items, words, minima)
         for rows, data, offsets in text_blocks(batches):
-            hashes, bounds, whole = shingles(data, offsets, words)
-            if not len(hashes):
-                continue
-            pairs = set()
-            for item, start, end in index.candidates(hashes):
-                first = int(np.searchsorted(bounds, start, "right")) - 1
-                last = int(np.searchsorted(bounds, min(end, len(hashes)), "left"))
-                pairs.update((doc, item) for doc in range(first, last))
-            found, texts = [], {}
-            for doc, item in sorted(pairs):
-                if doc not in texts:
-                    own = slice(bounds[doc], bounds[doc + 1])
-                    texts = {doc: np.unique(hashes[own][whole[own]])}
-                share = np.isin(index.sets[item], texts[doc], assume_unique=True).mean()
-                if share >= least:
-                    found.append((doc, item, share))
+            found = _contained(index, data, offsets, words, least)
             if found:
                 docs, which, share = zip(*found)
                 yield pa.RecordBatch.from_arrays(
@@ -121,6 +127,26 @@ def _search(items: list[tuple[object, str]], words: int, least: float, minima: i
     return run
 
 
+def _without(items: list[tuple[object, str]], words: int, least: float, minima: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ItemIndex(items, words, minima)
+        for rows, data, offsets in text_blocks(batches):
+            clean = np.ones(len(rows), bool)
+            clean[[doc for doc, _, _ in _contained(index, data, offsets, words, least)]] = False
+            yield rows.select(["row"]).filter(pa.array(clean))
+
+    return run
+
+
+def _item_blocks(items: DataFrame, item_id: str, text: str, block_bytes: int) -> Iterator[list[tuple[object, str]]]:
+    """The items in blocks of about ``block_bytes``, one after the other."""
+    items = items.select(F.col(item_id).alias("id"), F.col(text).alias("text")).where("text is not null")
+    volume = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    blocks = max(1, -(-volume // block_bytes))
+    for block in range(blocks):
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()]
+
+
 def find_items(
     docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS, least: float = MIN_CONTAINMENT, minima: int = MINIMA,
     doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", block_bytes: int = BLOCK_BYTES,
@@ -132,19 +158,28 @@ def find_items(
     each reported.  Items are compared in as many blocks as their text needs, one scan of
     the documents each, so neither the driver nor a task ever holds more than one.
     """
-    items = items.select(F.col(item_id).alias("id"), F.col(text).alias("text")).where("text is not null")
-    volume = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    blocks = max(1, -(-volume // block_bytes))
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    schema = f"doc_id {docs.schema['id'].dataType.simpleString()}, item_id {items.schema['id'].dataType.simpleString()}, containment double"
-    item_type = items.limit(0).toArrow().schema.field("id").type
-    parts = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        parts.append(docs.mapInArrow(_search([tuple(r) for r in rows], shingle_words, least, minima, item_type), schema))
+    kind = items.select(F.col(item_id).alias("id"))
+    schema = f"doc_id {docs.schema['id'].dataType.simpleString()}, item_id {kind.schema['id'].dataType.simpleString()}, containment double"
+    item_type = kind.limit(0).toArrow().schema.field("id").type
+    parts = [docs.mapInArrow(_search(rows, shingle_words, least, minima, item_type), schema) for rows in _item_blocks(items, item_id, text, block_bytes)]
     return reduce(DataFrame.unionByName, parts)
 
 
+def without_items(
+    docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS, least: float = MIN_CONTAINMENT, minima: int = MINIMA,
+    item_id: str = "item_id", text: str = "text", block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows of ``docs`` whose text contains no item, as :func:`find_items` judges it.
+
+    Each row is judged by its own text, so ids can be null or repeated.
+    """
+    for rows in _item_blocks(items, item_id, text, block_bytes):
+        whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"))
+        docs = whole.mapInArrow(_without(rows, shingle_words, least, minima), f"row {whole.schema['row'].dataType.simpleString()}").select("row.*")
+    return docs
+
+
 def run_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items that leaked into documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

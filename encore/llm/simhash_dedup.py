@@ -221,11 +221,12 @@ def near_duplicates(
     one shingle; a text without words, null or empty, has fingerprint 0 and links like
     any other.  Null ids are never a component's id unless it has no other.
     """
-    marked = materialize(
-        docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-            fingerprints(shingle_words), "id long, fingerprint long"
-        )
-    )
+    return _grouped(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")), shingle_words, max_bits, crowd)
+
+
+def _grouped(rows: DataFrame, shingle_words: int, max_bits: int, crowd: int) -> DataFrame:
+    """Groups of rows (id, text) with ids of any type that has an order."""
+    marked = materialize(rows.mapInArrow(fingerprints(shingle_words), f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long"))
     different = marked.select("fingerprint").distinct()
     links = near_links(different, max_bits, crowd)
     groups = materialize(connected_components(different, links, "fingerprint"))
@@ -234,6 +235,25 @@ def near_duplicates(
     return marked.join(heads, "fingerprint").select(F.col("id").alias("doc_id"), "fingerprint", "component_id")
 
 
+def one_of_each_group(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD
+) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest id.
+
+    Null ids come last.  Rows with equal ids are told apart by their texts, and of rows
+    equal in both, any one stays.
+    """
+    number = F.col(doc_id).cast("long")
+    key = F.struct(number.isNull().alias("none"), number.alias("number"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    groups = _grouped(docs.select(key.alias("id"), F.col(text).alias("text")), shingle_words, max_bits, crowd)
+    first = materialize(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).agg(F.count(F.lit(1)).alias("n")))
+    kept = docs.withColumn("_key", key).join(first, "_key", "left_semi")
+    # Only repeated rows make it necessary to move the texts once more.
+    if not first.where("n > 1").isEmpty():
+        kept = kept.dropDuplicates(["_key"])
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, with fingerprints in hexadecimal."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
