@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.textblocks import RangeHash, mix, ragged, spaced, text_blocks, word_bounds
+from encore.llm.textblocks import RangeHash, binary_slices, mix, ragged, spaced, text_blocks, word_bounds
 from encore.session import materialize
 
 LAST_ID = 2**63 - 1  # stands for a null id, which counts as the largest
@@ -113,13 +113,6 @@ def _find(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def _binary(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    ends = np.zeros(len(starts) + 1, np.int64)
-    np.cumsum(lengths * items.itemsize, out=ends[1:])
-    cut = np.ascontiguousarray(items[ragged(starts, lengths)])
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(cut)]).cast(pa.binary())
-
-
 def _read(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cut the wanted stretches out of the texts; those of crowded routes window by window."""
 
@@ -146,7 +139,7 @@ def _read(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                     both(rest["route"], name.view(np.int64)),
                     both(rest["content"], mix(hashed(one + 1, one + windows.size) ^ hashed(one, one + windows.size - 1)).view(np.int64)),
                     both(rest["copies"], np.ones(len(one))), both(rest["first"], ids[owner]),
-                    pa.concat_arrays([_binary(items, at, rest["windows"].astype(np.int64) + windows.size - 1), none]),
+                    pa.concat_arrays([binary_slices(items, at, rest["windows"].astype(np.int64) + windows.size - 1), none]),
                 ],
                 ["id", "mark", "start", "route", "content", "copies", "first", "items"],
             )
@@ -252,9 +245,9 @@ def _cut(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 out, begins = spaced(data, starts[~gone], ends[~gone])
                 cuts = begins[left]
                 lengths = np.maximum(np.diff(cuts) - 1, 0)  # without the last space
-                text = _binary(out, cuts[:-1], lengths)
+                text = binary_slices(out, cuts[:-1], lengths)
             else:
-                text = _binary(data[~gone], left[:-1], np.diff(left))
+                text = binary_slices(data[~gone], left[:-1], np.diff(left))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("row"), np.diff(bounds), np.diff(total[bounds]), np.diff(spans[bounds]), text],
                 ["row", "n_items", "n_removed", "n_spans", "kept"],

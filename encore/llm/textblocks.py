@@ -154,3 +154,11 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.int64)
     first = np.cumsum(lengths) - lengths
     return np.arange(total, dtype=np.int64) + np.repeat(starts - first, lengths)
+
+
+def binary_slices(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary value per range of the items."""
+    ends = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(lengths * items.itemsize, out=ends[1:])
+    cut = np.ascontiguousarray(items[ragged(starts, lengths)])
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(cut)]).cast(pa.binary())
