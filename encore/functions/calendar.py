@@ -48,8 +48,3 @@ def wall_clock_as_utc(ts: Column) -> Column:
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
         F.date_part(F.lit("SECOND"), ts), F.lit("UTC"),
     )
-
-
-def utc_day(instant: Column) -> Column:
-    """Calendar date of an instant in UTC, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

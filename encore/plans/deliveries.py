@@ -103,7 +103,7 @@ def incremental_refresh(tables: dict[str, DataFrame], lines: DataFrame, warehous
         quarantine(parsed.where(F.col("TableName") == table.name), table, warehouse)
         base = tables[table.stored].select(*table.column_names)
         if table is CUSTOMER:
-            return warehouse.replace(table.name, upsert_customers(base, rows[table]))
+            return warehouse.replace(table.name, upsert_customers(base, rows[table].where("CustomerId is not null")))
         return warehouse.replace(table.name, base.unionByName(new_rows(base, rows[table], table).select(*table.column_names)))
 
     stored = warehouse.run_together({t.stored: partial(updated, t) for t in DELIVERED})

@@ -183,11 +183,6 @@ def run_build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return build_star(_delivered(Store(spark, root)), Warehouse(spark))
 
 
-def run_build_star_schema_into(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
-    """Build the star from the delivered tables into the given warehouse."""
-    return build_star(_delivered(Store(spark, root)), warehouse)
-
-
 def run_publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return publish(_delivered(Store(spark, root)), Warehouse(spark))
 
@@ -229,7 +224,7 @@ run_dim_employee = _replace_star("dim_employee", star.build_dim_employee)
 run_dim_customer = _replace_star("dim_customer", star.build_dim_customer)
 run_dim_track = _replace_star("dim_track", star.build_dim_track)
 run_dim_date = _replace_star("dim_date", star.build_dim_date)
-run_dim_date_with_time = _replace_star("dim_date", star.build_dim_date_with_time)
+run_dim_date_with_time = _replace_star("dim_date_with_time", star.build_dim_date_with_time)
 run_fact_invoiceline = _replace_star("fact_invoiceline", star.build_fact_invoiceline)
 run_fact_sales_enriched = _replace_star("fact_sales", star.build_fact_sales_enriched)
 

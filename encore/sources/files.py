@@ -38,4 +38,4 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     splits = lines.groupBy(*split).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     before = Window.partitionBy("FileName").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(*split, (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
-    return lines.join(F.broadcast(offsets), split).select("FileName", (F.col("_at") + F.col("_shift")).alias("LineNumber"), "Line")
+    return lines.join(offsets, split).select("FileName", (F.col("_at") + F.col("_shift")).alias("LineNumber"), "Line")

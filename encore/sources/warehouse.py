@@ -1,7 +1,9 @@
 """Tables of the warehouse: staging, star, reports and quarantine.
 
-All tables live in one schema of the session catalog.  Every replace writes a new
-folder below the schema's location, by default inside ``spark.sql.warehouse.dir`` (on a
+All tables live in one schema of the session catalog.  A table is a folder of Parquet
+files that all have the table's columns; appended rows stand in folders of their own
+inside it, whoever appends them, so a batch that is written again replaces itself and
+nothing else.  Every replace writes a new folder below the schema's location, by default inside ``spark.sql.warehouse.dir`` (on a
 cluster, shared storage), and only then points the catalog at it.  Jobs that replace
 the same table side by side therefore never touch each other's files, a stopped job
 leaves the old version in place, and a query may read the table that its result
@@ -52,24 +54,32 @@ class Warehouse:
         path = f"{self.location}/{name.lower()}/{uuid.uuid4().hex}"
         df.write.parquet(path)
         self._written.setdefault(name.lower(), []).append(path)
-        with _SWITCH:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.catalog.createTable(f"{self.schema}.{name}", path=path, source="parquet", schema=df.schema)
+        self.register(name, path, df.schema)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def register(self, name: str, path: str) -> None:
-        """Point the table at a folder of partitioned Parquet that a stream fills."""
+    def register(self, name: str, path: str, schema: StructType) -> None:
+        """Point the table at all Parquet files below a folder, with exactly these columns."""
         with _SWITCH:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.catalog.createTable(f"{self.schema}.{name}", path=path, source="parquet")
-            self.spark.catalog.recoverPartitions(f"{self.schema}.{name}")
+            self.spark.catalog.createTable(
+                f"{self.schema}.{name}", path=path, source="parquet", schema=schema, recursiveFileLookup="true"
+            )
+
+    def folder(self, name: str) -> str:
+        """Where the files of the table's present version stand."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return details.where("col_name = 'Location'").first()["data_type"].rstrip("/")
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append the rows of ``df`` to the table, creating it if missing."""
+    def append(self, name: str, df: DataFrame, batch: str | None = None) -> None:
+        """Append the rows of ``df`` to the table, creating it if missing.
+
+        A batch that carries a name is stored once: written again, say after a
+        restart, it takes the place of its earlier rows.
+        """
         if not self.exists(name):
-            self.replace(name, df)
-            return
-        df.write.mode("append").format("parquet").saveAsTable(self.qualified(name))
+            self.reset(name, df.schema)
+        rows = df.select(*self.table(name).columns)
+        rows.write.mode("overwrite" if batch else "errorifexists").parquet(f"{self.folder(name)}/{batch or uuid.uuid4().hex}")
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def reset(self, name: str, schema: StructType) -> DataFrame:

@@ -53,13 +53,13 @@ def drain(query: StreamingQuery) -> None:
         raise RuntimeError(str(error))
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as its own partition, replacing a replay."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, *within: str) -> None:
+    """Write one micro-batch's rows as its own partition, of ``within`` if given, replacing a replay."""
     (
         df.withColumn(BATCH, F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*within, BATCH)
         .parquet(path)
     )
 

@@ -8,12 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType
 
 from encore.functions import as_money, money_total, week_start, year_quarter
 from encore.functions.calendar import wall_clock_as_utc
-from encore.plans.loads import REJECTS_TABLE
+from encore.plans.loads import REJECTS_TABLE, rejects_of
 from encore.schemas import INVOICE, INVOICE_LINE, LANDING_LINE, STAGING
+from encore.session import materialize
 from encore.sources.landing import parse_landing, typed_rows
 from encore.sources.tables import table_path
 from encore.sources.warehouse import Warehouse
@@ -30,32 +31,41 @@ COUNTS = StructType(
     [StructField("TableName", StringType()), StructField("Accepted", LongType()), StructField("Rejected", LongType())]
 )
 
+#: Stored lines are partitioned by id, this many to a range.
+IDS_PER_RANGE = 1 << 22
+RANGE = "_range"
 
-def landing_ingest_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Load landing lines into the staging tables as they arrive.
 
-    Each micro-batch is parsed once (cached for the batch), its accepted
-    rows go to the staging tables and its rejects to quarantine, all as the
-    batch's own partition, which a replay after a stop replaces.  The catalog's
-    staging tables then show all that has arrived.  Returns accepted and
-    rejected lines per staging table over everything ingested so far.
+def landing_ingest_stream(
+    spark: SparkSession, source: str, max_files: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Append landing lines to the staging tables as they arrive.
+
+    Each micro-batch is parsed once (cached for the batch); its accepted rows are
+    appended to the staging tables, beside the rows of other jobs, and its rejects to
+    quarantine.  Every append carries the batch's name, so a replay after a stop stores
+    nothing twice.  Returns accepted and rejected lines per staging table over
+    everything ingested so far.
     """
     folder = job_folder(spark, "landing_ingest", source)
+    warehouse = warehouse or Warehouse(spark)
+    for table in STAGING:
+        if not warehouse.exists(table.name):
+            warehouse.reset(table.name, table.schema)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_landing(batch).persist()
-        outputs = {f"tables/{t.name}": typed_rows(parsed, t) for t in STAGING}
-        outputs["rejects"] = parsed.where(F.col("Reason").isNotNull()).select(
-            "FileName", "LineNumber", "Line", "Reason"
-        )
-        outputs["counts"] = parsed.groupBy("TableName").agg(
+        name = f"{folder.rsplit('/', 1)[1]}-{batch_id}"
+        outputs = {t.name: typed_rows(parsed, t) for t in STAGING} | {REJECTS_TABLE: rejects_of(parsed)}
+        counts = parsed.groupBy("TableName").agg(
             F.count_if(F.col("Reason").isNull()).alias("Accepted"),
             F.count_if(F.col("Reason").isNotNull()).alias("Rejected"),
         )
         try:
             # The writes of one batch are independent jobs; submit them together.
             with ThreadPoolExecutor(max_workers=8) as pool:
-                done = [pool.submit(write_batch_partition, df, f"{folder}/{name}", batch_id) for name, df in outputs.items()]
+                done = [pool.submit(warehouse.append, table, rows, name) for table, rows in outputs.items()]
+                done.append(pool.submit(write_batch_partition, counts, f"{folder}/counts", batch_id))
                 for future in done:
                     future.result()
         finally:
@@ -69,10 +79,6 @@ def landing_ingest_stream(spark: SparkSession, source: str, max_files: int | Non
         .start()
     )
     drain(query)
-    warehouse = Warehouse(spark)
-    for table in STAGING:
-        warehouse.register(table.name, f"{folder}/tables/{table.name}")
-    warehouse.register(REJECTS_TABLE, f"{folder}/rejects")
     counts = read_output(spark, f"{folder}/counts", StructType([*COUNTS.fields, StructField(BATCH, LongType())]))
     totals = counts.groupBy("TableName").agg(F.sum("Accepted").alias("_a"), F.sum("Rejected").alias("_r"))
     names = spark.createDataFrame([(t.name,) for t in STAGING], "TableName string")
@@ -83,31 +89,35 @@ def landing_ingest_stream(spark: SparkSession, source: str, max_files: int | Non
     )
 
 
-def dedup_invoice_lines_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+def dedup_invoice_lines_stream(
+    spark: SparkSession, source: str, max_files: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store each invoice line once, however its copies spread over batches.
 
     Copies of a line are identical, so each micro-batch is first reduced
     with ``distinct()``: the map-side partial aggregate collapses copies
     before any shuffle, even when one line's copies are a third of the
     batch.  The batch's ids are then checked against the lines stored by
-    earlier batches (the stored ids are first cut down to the batch's ids
-    with a semi join, so the history is scanned but not shuffled), and the
-    new lines are written as the batch's own partition.  A replayed batch
-    ignores its own earlier partition and overwrites it.
+    earlier batches.  Those are partitioned by id range, and only the ranges
+    that the batch touches are read.  New lines are written as the batch's own
+    partitions.  A replayed batch ignores its own earlier partitions and overwrites
+    them.  The table ``DeduplicatedInvoiceLine`` shows what is stored.
     """
     folder = job_folder(spark, "dedup_invoice_lines", source)
     out = f"{folder}/output"
-    stored_schema = StructType([*INVOICE_LINE.schema.fields, StructField(BATCH, LongType())])
+    id_range = F.floor(F.col("InvoiceLineId") / IDS_PER_RANGE).alias(RANGE)
+    stored_schema = StructType([*INVOICE_LINE.schema.fields, StructField(RANGE, LongType()), StructField(BATCH, LongType())])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("InvoiceLineId").isNotNull()).distinct()
         # Copies are identical, so one row per id remains; should two rows
         # share an id, the smallest row is kept.
         lines = lines.groupBy("InvoiceLineId").agg(F.min(F.struct(*INVOICE_LINE.column_names)).alias("_r")).select("_r.*")
-        earlier = read_output(spark, out, stored_schema).where(F.col(BATCH) != batch_id).select("InvoiceLineId")
-        seen = earlier.join(lines.select("InvoiceLineId"), "InvoiceLineId", "left_semi")
-        fresh = lines.join(seen, "InvoiceLineId", "left_anti")
-        write_batch_partition(fresh, out, batch_id)
+        lines = materialize(lines.withColumn(RANGE, id_range))
+        ranges = [r[0] for r in lines.select(RANGE).distinct().collect()]
+        earlier = read_output(spark, out, stored_schema).where(F.col(RANGE).isin(ranges) & (F.col(BATCH) != batch_id))
+        seen = earlier.select("InvoiceLineId").join(lines.select("InvoiceLineId"), "InvoiceLineId", "left_semi")
+        write_batch_partition(lines.join(seen, "InvoiceLineId", "left_anti"), out, batch_id, RANGE)
 
     query = (
         read_stream(spark, source, INVOICE_LINE.schema, max_files)
@@ -117,17 +127,24 @@ def dedup_invoice_lines_stream(spark: SparkSession, source: str, max_files: int
         .start()
     )
     drain(query)
-    return read_output(spark, out, stored_schema).select(*INVOICE_LINE.column_names)
+    stored = read_output(spark, out, stored_schema).select(*INVOICE_LINE.column_names)
+    (warehouse or Warehouse(spark)).register("DeduplicatedInvoiceLine", out, INVOICE_LINE.schema)
+    return stored
 
 
-def revenue_by_country_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+def revenue_by_country_stream(
+    spark: SparkSession, source: str, max_files: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Revenue per billing country, kept current as invoices stream in.
 
     A stateful aggregate in complete mode: the state holds one running
-    fixed-point sum per country, and each batch rewrites the small result.
+    fixed-point sum per country.  Each batch replaces the dashboard's table
+    ``revenue_by_country``, whose readers see the old or the new version, never none.
     """
     folder = job_folder(spark, "revenue_by_country", source)
     out = f"{folder}/output"
+    warehouse = warehouse or Warehouse(spark)
+    schema = StructType([StructField("Country", StringType()), StructField("TotalRevenue", DoubleType()), StructField(BATCH, LongType())])
     per_country = (
         read_stream(spark, source, INVOICE.schema, max_files)
         .groupBy(F.col("BillingCountry").alias("Country"))
@@ -135,7 +152,13 @@ def revenue_by_country_stream(spark: SparkSession, source: str, max_files: int |
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("Country", as_money("_rev").alias("TotalRevenue")).write.mode("overwrite").parquet(out)
+        write_batch_partition(batch.select("Country", as_money("_rev").alias("TotalRevenue")), out, batch_id)
+        warehouse.replace("revenue_by_country", latest())
+
+    def latest() -> DataFrame:
+        batches = read_output(spark, out, schema)
+        last = batches.agg(F.max(BATCH)).first()[0]
+        return batches.where(F.col(BATCH) == last).drop(BATCH)
 
     query = (
         per_country.writeStream.foreachBatch(publish)
@@ -145,8 +168,7 @@ def revenue_by_country_stream(spark: SparkSession, source: str, max_files: int |
         .start()
     )
     drain(query)
-    schema = StructType([StructField("Country", StringType()), StructField("TotalRevenue", INVOICE.schema["Total"].dataType)])
-    return read_output(spark, out, schema)
+    return latest()
 
 
 def track_sales_weekly_stream(

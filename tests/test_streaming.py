@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.plans import dashboard
+from encore.plans import dashboard, incremental
+from encore.schemas import INVOICE, INVOICE_LINE, LANDING_LINE, STAGING
 from encore.sources import landing
+from encore.sources.warehouse import Warehouse
 from encore.streaming import jobs
 from tests.conftest import data_dir, rows_match
 
@@ -20,20 +23,53 @@ def _split(spark, df, parts: int) -> str:
 
 
 def test_landing_ingest_matches_batch_load(spark):
+    wh = Warehouse(spark, "ingest_test", tempfile.mkdtemp())
     lines = spark.read.parquet(f"{data_dir()}/landing_line.parquet")
     src = _split(spark, lines, 4)
-    first = {r["TableName"]: (r["Accepted"], r["Rejected"]) for r in jobs.landing_ingest_stream(spark, src, max_files=1).collect()}
+    first = {r["TableName"]: (r["Accepted"], r["Rejected"]) for r in jobs.landing_ingest_stream(spark, src, 1, wh).collect()}
     # A second start resumes from the checkpoint and loads nothing twice.
-    again = {r["TableName"]: (r["Accepted"], r["Rejected"]) for r in jobs.landing_ingest_stream(spark, src, max_files=1).collect()}
+    again = {r["TableName"]: (r["Accepted"], r["Rejected"]) for r in jobs.landing_ingest_stream(spark, src, 1, wh).collect()}
     want = {r["TableName"]: (r["Accepted"], r["Rejected"]) for r in landing.load_counts(lines).collect()}
     assert first == want == again
-    assert spark.table("music_store.Invoice").count() == want["Invoice"][0]
-
-
-def test_dedup_keeps_one_row_per_line(spark):
+    for table in STAGING:
+        assert wh.table(table.name).schema == table.schema and wh.table(table.name).count() == want[table.name][0]
+    assert wh.table("load_rejects").count() == sum(rejected for _, rejected in want.values())
+
+
+def test_streams_and_appends_share_the_staging_tables(spark):
+    """Made-up invoices: each job adds its rows to the same table, whatever ran before it."""
+    wh = Warehouse(spark, "shared_test", tempfile.mkdtemp())
+    source = f"{tempfile.mkdtemp()}/lines"
+
+    def deliver(folder: str, ids: range) -> DataFrame:
+        rows = [(f"{folder}/Invoice.csv", i - ids[0] + 1, f"{i},1,2024-01-01 00:00:00,,,,NO,,1.0") for i in ids]
+        rows += [(f"{folder}/InvoiceLine.csv", i - ids[0] + 1, f"{i},{i},7,0.99,1") for i in ids]
+        return spark.createDataFrame(rows, LANDING_LINE)
+
+    deliver("d0", range(9, 15)).coalesce(1).write.mode("append").parquet(source)
+    wh.replace("Invoice", spark.createDataFrame([(1,) + (None,) * 8], INVOICE.schema))
+    jobs.landing_ingest_stream(spark, source, warehouse=wh)
+    appended = deliver("d1", range(13, 20))
+    for table in (INVOICE, INVOICE_LINE):
+        incremental.append_new(spark.createDataFrame([], table.schema), appended, table, wh)
+        incremental.append_new(spark.createDataFrame([], table.schema), appended, table, wh)
+    deliver("d2", range(29, 35)).coalesce(1).write.mode("append").parquet(source)
+    jobs.landing_ingest_stream(spark, source, warehouse=wh)
+    jobs.landing_ingest_stream(spark, source, warehouse=wh)
+    # The first line of each made-up file is its header.
+    delivered = [*range(10, 20), *range(30, 35)]
+    assert sorted(r[0] for r in wh.table("Invoice").select("InvoiceId").collect()) == [1, *delivered]
+    assert sorted(r[0] for r in wh.table("InvoiceLine").select("InvoiceLineId").collect()) == delivered
+    assert wh.table("Invoice").schema == INVOICE.schema and wh.table("InvoiceLine").schema == INVOICE_LINE.schema
+
+
+def test_dedup_keeps_one_row_per_line(spark, monkeypatch):
     lines = spark.read.parquet(f"{data_dir()}/invoice_line.parquet")
     src = _split(spark, lines.unionByName(lines.limit(500)), 3)
+    monkeypatch.setattr(jobs, "IDS_PER_RANGE", 10_000)
     out = jobs.dedup_invoice_lines_stream(spark, src, max_files=1)
+    stored = spark.table("music_store.DeduplicatedInvoiceLine")
+    assert stored.schema == INVOICE_LINE.schema and stored.count() == out.count()
     assert out.count() == out.select("InvoiceLineId").distinct().count() == lines.select("InvoiceLineId").distinct().count()
     out2 = jobs.dedup_invoice_lines_stream(spark, src, max_files=1)
     assert out2.count() == out.count()
@@ -46,6 +82,8 @@ def test_revenue_by_country_stream_equals_batch(spark):
     want = [tuple(r) for r in dashboard.revenue_by_country(invoice).collect()]
     ok, msg = rows_match(got, want)
     assert ok, msg
+    ok, msg = rows_match([tuple(r) for r in spark.table("music_store.revenue_by_country").collect()], want)
+    assert ok, msg
 
 
 def test_weekly_track_sales_counts_late_lines(spark):
@@ -70,8 +108,6 @@ def test_weekly_track_sales_counts_late_lines(spark):
 def test_quarter_watermark_drops_late_invoices(spark):
     import datetime as dt
 
-    from encore.schemas import INVOICE
-
     def inv(i, day, total):
         return (i, 1, dt.datetime.fromisoformat(day), None, None, None, "NO", None, total)
 
@@ -91,8 +127,6 @@ def test_quarter_watermark_drops_late_invoices(spark):
 
 
 def test_dedup_handles_one_line_with_most_copies(spark):
-    from encore.schemas import INVOICE_LINE
-
     # Made-up lines: one line re-sent 5000 times among a few distinct ones.
     rows = [(1, 10, 100, 0.99, 1)] * 5000 + [(i, 10, 100 + i, 0.99, 2) for i in range(2, 40)]
     df = spark.createDataFrame(rows, INVOICE_LINE.schema)
