@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 STORE_TABLES = (
     "genre", "media_type", "playlist", "employee", "artist", "album", "track",
     "playlist_track", "store_customer", "invoice", "invoice_line", "landing_line",
+    "price_change", "invoice_change", "invoice_feed",
 )
 
 
