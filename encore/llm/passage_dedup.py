@@ -53,7 +53,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = MIN_WORDS, doc_id: s
     A null id counts as the largest, and rows with equal ids as one document.
     Returns the columns of ``passages.remove_repeats``.
     """
-    windows = Windows(size=length, gram=max(1, length // 4), words=True, **limits)
+    # Grams of five words rarely meet by chance, as those of three often do.
+    windows = Windows(size=length, gram=max(1, length * 2 // 5), words=True, **limits)
     return remove_repeats(docs, windows, indexed_passages(length), earlier=True, doc_id=doc_id, text=text)
 
 

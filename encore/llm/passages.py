@@ -4,20 +4,22 @@ A *window* is a fixed number of consecutive items (bytes or words) of one
 document.  Two equal windows also agree in the smallest hash of the short grams
 inside them, so that hash routes windows to their possible twins.  Neighbouring
 windows mostly have the same smallest hash and travel as one *stretch*, about
-one row per 85 bytes.  Stretches whose route occurs once in the corpus are
-dropped after counting; of the others each distinct text goes to one shard,
-where an index of the caller's choice compares windows exactly.
-
-Equal stretches are one row with a count there, so thousands of copies cost as
-much as one.  A passage with countless different surroundings leaves many
-distinct stretches on one route; beyond ``crowd`` of them its windows are
-dealt out one by one, by their own 128-bit hash, and counted.
+one row per 85 bytes.  All stretches are sorted by route once; those whose route occurs
+once in the corpus are dropped on the way.  Of the others each distinct text goes to
+one shard, where an index of the caller's choice compares windows exactly.
+
+Equal stretches lie side by side after sorting.  If a route has no others, they repeat as a
+whole and there is nothing to compare; else only the first of them is read and indexed.
+Thousands of copies thus cost no more than one.  A passage with countless different
+surroundings leaves many distinct stretches on one route; beyond ``crowd`` of them its windows
+are dealt out one by one, by their own 128-bit hash, and counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from encore.llm.textblocks import RangeHash, binary_slices, mix, ragged, spaced,
 from encore.session import materialize
 
 LAST_ID = 2**63 - 1  # stands for a null id, which counts as the largest
+HELD_ROWS = 1 << 16  # a task looks at this many stretches of a route at once
 
 
 @dataclass(frozen=True)
@@ -54,15 +57,24 @@ Compare = Callable[[list[np.ndarray], np.ndarray, np.ndarray], tuple[np.ndarray,
 
 
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Documents with the two columns that tell rows apart, even if ids repeat or are null."""
+    """Documents as structs, with the two columns that tell rows apart, even if ids repeat or are null."""
     return docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("id"),
-        F.xxhash64(F.col(text)).alias("mark"),
-        F.col(text).alias("text"),
+        F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(LAST_ID)).alias("id"),
+        F.xxhash64(F.col(f"`{text}`")).alias("mark"),
     )
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Blocks of the texts inside the rows' structs.
+
+    The texts are taken out here and not by Spark, so that all joins with the documents need the same
+    columns and share one shuffle.
+    """
+    for batch in batches:
+        yield from text_blocks([batch.append_column("text", batch.column("row").field(text))])
+
+
 def stretches(items: np.ndarray, bounds: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
     """Start, number of windows, route, content hash and times of every stretch of a block.
 
@@ -106,42 +118,102 @@ def _find(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             doc = np.searchsorted(bounds, starts, "right") - 1
             ids, marks = rows.column("id").to_numpy(), rows.column("mark").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [ids[doc], marks[doc], (starts - bounds[doc]).astype(np.int32), counts.astype(np.int32), route.view(np.int64), content.view(np.int64), times.astype(np.int32)],
-                ["id", "mark", "start", "windows", "route", "content", "times"],
+                [route.view(np.int64), content.view(np.int64), ids[doc], marks[doc], (starts - bounds[doc]) << 32 | counts << 1 | (times - 1)],
+                ["route", "content", "id", "mark", "place"],
             )
 
     return run
 
 
-def _read(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Cut the wanted stretches out of the texts; those of crowded routes window by window."""
+def _on_shared_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the stretches of routes that occur more than once, from rows sorted by all columns.
+
+    If all stretches of a route are equal, they are ``settled``: each repeats as a whole, and ``first``
+    is the smallest id that has it.  Else the first of equal stretches leads them: ``lead`` is 2 if there
+    are more, else 1, and 0 for the others.  Rows that are equal throughout become one, with ``copies`` 2.
+    A route of more than ``HELD_ROWS`` rows passes in parts and is never settled here.
+    """
+    rows = context = np.zeros((5, 0), np.int64)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = np.concatenate([rows, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        stop = rows.shape[1]
+        if batch is not None and stop:
+            stop = int(np.searchsorted(rows[0], rows[0, -1])) or (stop - 1 if stop > HELD_ROWS else 0)
+        if not stop:
+            continue
+        around = np.concatenate([context, rows[:, : stop + 1]], axis=1)
+        same = around[:, 1:] == around[:, :-1]
+        edge = np.zeros((5, 1), bool)
+        before = np.concatenate([edge[:, context.shape[1] :], same], axis=1)[:, :stop]
+        after = np.concatenate([same, edge[:, rows.shape[1] - stop :][:, :1]], axis=1)[:, -stop:]
+        route, content, ids, marks, place = rows[:, :stop]
+        inside = place & 1 > 0
+        lead = np.where(before[0] & before[1], 0, 1 + (after[0] & after[1]))
+        opens = np.flatnonzero(~before[0] | (np.arange(stop) == 0))
+        group = np.repeat(np.arange(len(opens)), np.diff(np.append(opens, stop)))
+        alike = (np.bincount(group, lead > 0) == 1) & (np.bincount(group, inside) == 0)
+        alike[0] &= not before[0, 0]
+        alike[-1] &= not after[0, -1]
+        out = np.flatnonzero((before[0] | after[0] | inside) & ~before.all(axis=0))
+        small = [x[out].astype(np.int32) for x in (place >> 32, (place & 0xFFFFFFFF) >> 1, lead, 1 + after.all(axis=0))]
+        yield pa.RecordBatch.from_arrays(
+            [route[out], content[out], ids[out], marks[out], *small, ids[opens][group][out], pa.array(alike[group][out])],
+            ["route", "content", "id", "mark", "start", "windows", "lead", "copies", "first", "settled"],
+        )
+        context, rows = rows[:, stop - 1 : stop], rows[:, stop:]
+
+
+def _wanted(rows: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The document and the fields of every wanted stretch of a block of documents."""
+    wanted = rows.column("wanted")
+    doc = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
+    return doc, {f.name: wanted.flatten().field(f.name).to_numpy() for f in wanted.type.value_type}
+
+
+def _read(windows: Windows, text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut the wanted stretches out of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches):
+        last = None
+        for rows, data, offsets in _blocks(batches, text):
+            # Rows with equal ids and texts follow each other; one of them is enough.
+            keys = list(zip(rows.column("id").to_pylist(), rows.column("mark").to_pylist()))
+            fresh = np.array([key != before for before, key in zip([last, *keys], keys)])
+            last = keys[-1]
+            doc, of = _wanted(rows)
+            kept = fresh[doc]
+            doc, of = doc[kept], {k: v[kept] for k, v in of.items()}
+            if windows.words:
+                starts, ends = word_bounds(data, offsets)
+                first = np.searchsorted(starts, offsets)[doc] + of["start"]
+                begin, end = starts[first], ends[first + of["windows"] + windows.size - 2]
+            else:
+                begin = offsets[doc] + of["start"]
+                end = begin + of["windows"] + windows.size - 1
+            yield pa.RecordBatch.from_arrays(
+                [of["route"], of["content"], of["lead"].astype(np.int64), rows.column("id").to_numpy()[doc], binary_slices(data, begin, end - begin)],
+                ["route", "content", "copies", "first", "bytes"],
+            )
+
+    return run
+
+
+def _deal(windows: Windows, text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Name every window of the wanted stretches by a 128-bit hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in _blocks(batches, text):
             items, bounds = windows.items(data, offsets)
-            wanted = rows.column("wanted")
-            doc = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
-            of = {f.name: wanted.flatten().field(f.name).to_numpy(zero_copy_only=False) for f in wanted.type.value_type}
-            at = bounds[doc] + of["start"]
-            single = of["crowded"]
-            each = of["windows"][single].astype(np.int64)
-            one, owner = ragged(at[single], each), np.repeat(doc[single], each)
+            doc, of = _wanted(rows)
+            each = of["windows"].astype(np.int64)
+            one, doc = ragged(bounds[doc] + of["start"], each), np.repeat(doc, each)
             hashed = RangeHash(items)
             name = hashed(one, one + windows.size)
-            doc, at, rest = doc[~single], at[~single], {k: v[~single] for k, v in of.items()}
-            none = pa.array([b""] * len(one), pa.binary())
-            both = lambda a, b: np.concatenate([a, b]).astype(np.int64)
-            ids, marks = rows.column("id").to_numpy(), rows.column("mark").to_numpy()
+            check = mix(hashed(one + 1, one + windows.size) ^ hashed(one, one + windows.size - 1))
             yield pa.RecordBatch.from_arrays(
-                [
-                    both(ids[doc], ids[owner]), both(marks[doc], marks[owner]),
-                    both(rest["start"], one - bounds[owner]).astype(np.int32),
-                    both(rest["route"], name.view(np.int64)),
-                    both(rest["content"], mix(hashed(one + 1, one + windows.size) ^ hashed(one, one + windows.size - 1)).view(np.int64)),
-                    both(rest["copies"], np.ones(len(one))), both(rest["first"], ids[owner]),
-                    pa.concat_arrays([binary_slices(items, at, rest["windows"].astype(np.int64) + windows.size - 1), none]),
-                ],
-                ["id", "mark", "start", "route", "content", "copies", "first", "items"],
+                [rows.column("id").to_numpy()[doc], rows.column("mark").to_numpy()[doc], (one - bounds[doc]).astype(np.int32), name.view(np.int64), check.view(np.int64), np.repeat(of["copies"], each)],
+                ["id", "mark", "start", "name", "check", "copies"],
             )
 
     return run
@@ -152,73 +224,68 @@ def _compare(windows: Windows, compare: Compare) -> Callable[[pa.Table], pa.Tabl
         route, content = table["route"].to_numpy(), table["content"].to_numpy()
         pick = np.unique(np.stack([route, content]), axis=1, return_index=True)[1]
         table = table.take(pick)
-        kind = np.uint64 if windows.words else np.uint8
-        texts = [np.frombuffer(x, kind) for x in table["items"].to_pylist()]
-        number, start, end, first = compare(texts, table["copies"].to_numpy(), table["first"].to_numpy())
+        texts = table["bytes"].to_pylist()
+        data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.append(0, np.cumsum([len(t) for t in texts]))
+        items, bounds = windows.items(data, offsets)
+        parts = [items[a:b] for a, b in zip(bounds, bounds[1:])]
+        number, start, end, first = compare(parts, table["copies"].to_numpy(), table["first"].to_numpy())
         return pa.table({"route": route[pick][number], "content": content[pick][number], "from": start.astype(np.int32), "to": end.astype(np.int32), "first": first})
 
     return run
 
 
 def repeated_windows(docs: DataFrame, windows: Windows, compare: Compare, earlier: bool, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Ranges of windows that repeat: per document row (id, mark) an array of (from, to).
+    """Ranges of windows that repeat: per distinct (id, mark) an array of (from, to).
 
     With ``earlier`` a window counts only if a document with a smaller id has it
     too, else if it starts anywhere else in the corpus.
     """
     keyed = _keyed(docs, doc_id, text)
-    found = keyed.select("id", "mark", "text").mapInArrow(
-        _find(windows), "id long, mark long, start int, windows int, route long, content long, times int"
-    )
-    several = found.groupBy("route").agg(F.sum("times").alias("_n")).where("_n > 1").select("route")
-    shared = materialize(found.join(several, "route"))
-    kinds = materialize(
-        shared.groupBy("route", "content").agg(
-            F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"), F.max("windows").alias("n")
-        )
-    )
-    routes = kinds.groupBy("route").agg(F.count(F.lit(1)).alias("_kinds"))
-    kinds = kinds.join(routes, "route")
-    kinds = kinds.withColumn("crowded", F.col("_kinds") > windows.crowd)
-
-    wanted = (
-        shared.join(kinds.drop("n"), ["route", "content"])
-        .where("crowded or id = first")
-        .groupBy("id", "mark")
-        .agg(F.collect_list(F.struct("start", "windows", "route", "content", "copies", "first", "crowded")).alias("wanted"))
-    )
-    read = materialize(
-        keyed.select("id", "mark", "text").join(wanted, ["id", "mark"]).mapInArrow(
-            _read(windows),
-            "id long, mark long, start int, route long, content long, copies long, first long, items binary",
+    columns = ["route", "content", "id", "mark", "place"]
+    found = keyed.select("id", "mark", F.col("row").getField(text).alias("text")).mapInArrow(_find(windows), "route long, content long, id long, mark long, place long")
+    shared = materialize(
+        found.repartition("route").sortWithinPartitions(*columns).mapInArrow(
+            _on_shared_routes,
+            "route long, content long, id long, mark long, start int, windows int, lead int, copies int, first long, settled boolean",
         )
     )
-    whole, single = read.where("length(items) > 0"), read.where("length(items) = 0")
+    settled, open_ = shared.where("settled"), shared.where("not settled").drop("first", "settled")
+    leads = open_.where("lead > 0")
+    crowded = materialize(leads.groupBy("route").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > windows.crowd).select("route"))
 
-    volume = kinds.where("not crowded").agg(F.sum(F.col("n") + windows.size)).first()[0] or 0
+    def with_texts(stretches: DataFrame) -> DataFrame:
+        wanted = F.collect_list(F.struct("start", "windows", "route", "content", "lead", "copies")).alias("wanted")
+        return keyed.join(stretches.groupBy("id", "mark").agg(wanted), ["id", "mark"])
+
+    volume = leads.agg(F.sum(F.col("windows") + windows.size)).first()[0] or 0
     shards = max(1, -(-volume * (8 if windows.words else 1) // windows.shard_bytes))
     compared = (
-        whole.withColumn("shard", F.pmod("route", F.lit(shards)))
+        with_texts(leads.join(crowded, "route", "left_anti"))
+        .mapInArrow(_read(windows, text), "route long, content long, copies long, first long, bytes binary")
+        .withColumn("shard", F.pmod("route", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(_compare(windows, compare), "route long, content long, from int, to int, first long")
     )
-    counted = single.groupBy("route", "content").agg(F.count(F.lit(1)).alias("_n"), F.min("first").alias("first")).where("_n > 1")
-    ranges = (
-        shared.select("id", "mark", "start", "route", "content").join(compared, ["route", "content"])
+    ranges = settled.select("id", "mark", F.col("start").alias("from"), (F.col("start") + F.col("windows")).alias("to"), "first").unionByName(
+        open_.select("id", "mark", "start", "route", "content").join(compared, ["route", "content"])
         .select("id", "mark", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"), "first")
-        .unionByName(
-            single.drop("first").join(counted, ["route", "content"])
-            .select("id", "mark", F.col("start").alias("from"), (F.col("start") + 1).alias("to"), "first")
-        )
     )
+    if not crowded.isEmpty():
+        single = with_texts(open_.join(crowded, "route", "left_semi")).mapInArrow(
+            _deal(windows, text), "id long, mark long, start int, name long, check long, copies int"
+        ).distinct()
+        counted = single.groupBy("name", "check").agg(F.sum("copies").alias("_n"), F.min("id").alias("first")).where("_n > 1")
+        ranges = ranges.unionByName(
+            single.join(counted, ["name", "check"]).select("id", "mark", F.col("start").alias("from"), (F.col("start") + 1).alias("to"), "first")
+        )
     if earlier:
         ranges = ranges.where("first < id")
     return ranges.groupBy("id", "mark").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
 
 
-def _cut(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut(windows: Windows, text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in _blocks(batches, text):
             if windows.words:
                 starts, ends = word_bounds(data, offsets)
                 bounds = np.searchsorted(starts, offsets)
@@ -245,11 +312,11 @@ def _cut(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 out, begins = spaced(data, starts[~gone], ends[~gone])
                 cuts = begins[left]
                 lengths = np.maximum(np.diff(cuts) - 1, 0)  # without the last space
-                text = binary_slices(out, cuts[:-1], lengths)
+                kept = binary_slices(out, cuts[:-1], lengths)
             else:
-                text = binary_slices(data[~gone], left[:-1], np.diff(left))
+                kept = binary_slices(data[~gone], left[:-1], np.diff(left))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("row"), np.diff(bounds), np.diff(total[bounds]), np.diff(spans[bounds]), text],
+                [rows.column("row"), np.diff(bounds), np.diff(total[bounds]), np.diff(spans[bounds]), kept],
                 ["row", "n_items", "n_removed", "n_spans", "kept"],
             )
 
@@ -264,6 +331,6 @@ def remove_repeats(docs: DataFrame, windows: Windows, compare: Compare, earlier:
     the UTF-8 bytes left; words are joined by one space.
     """
     ranges = repeated_windows(docs, windows, compare, earlier, doc_id, text)
-    joined = _keyed(docs, doc_id, text).join(ranges, ["id", "mark"], "left").select("row", "text", "ranges")
+    joined = _keyed(docs, doc_id, text).join(ranges, ["id", "mark"], "left")
     kind = joined.schema["row"].dataType.simpleString()
-    return joined.mapInArrow(_cut(windows), f"row {kind}, n_items long, n_removed long, n_spans long, kept binary")
+    return joined.mapInArrow(_cut(windows, text), f"row {kind}, n_items long, n_removed long, n_spans long, kept binary")

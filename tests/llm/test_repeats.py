@@ -5,8 +5,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from encore.llm import passages
 from encore.llm.passage_dedup import remove_repeated_passages
 from encore.llm.suffix_dedup import remove_repeated_strings
 
@@ -88,3 +92,36 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_strings(none).count() == 0
     assert remove_repeated_passages(none).count() == 0
+
+
+def test_thousands_of_equal_rows(spark):
+    """Made-up copies that share a null id and a text cost one row each, not one row per pair."""
+    text = " ".join(f"w{i}" for i in range(60))
+    copies = spark.range(10_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    other = spark.createDataFrame([(1, text + " end")], "doc_id long, text string")
+    strings = remove_repeated_strings(copies.unionByName(other), 40).groupBy("n_removed").count().collect()
+    assert sorted(map(tuple, strings)) == [(len(text), 10_001)]
+    passages = remove_repeated_passages(copies.unionByName(other), 6).groupBy("n_removed").count().collect()
+    assert sorted(map(tuple, passages)) == [(0, 1), (60, 10_000)]
+
+
+def test_stretches_in_parts(monkeypatch):
+    """Sorted made-up stretches give the same however they are divided; only long routes stay unsettled."""
+    rng = np.random.default_rng(1)
+
+    def judge(rows, size, held):
+        monkeypatch.setattr(passages, "HELD_ROWS", held)
+        parts = [np.ascontiguousarray(rows[:, i : i + size]) for i in range(0, rows.shape[1], size)]
+        batches = [pa.RecordBatch.from_arrays(list(p), ["route", "content", "id", "mark", "place"]) for p in parts]
+        return pa.Table.from_batches(list(passages._on_shared_routes(iter(batches))))
+
+    for _ in range(200):
+        n = int(rng.integers(1, 60))
+        place = rng.integers(0, 3, n) << 32 | rng.integers(1, 3, n) << 1 | (rng.random(n) < 0.1)
+        rows = np.stack([rng.integers(0, k, n) for k in (6, 3, 4, 2)] + [place]).astype(np.int64)
+        rows = rows[:, np.lexsort(rows[::-1])]
+        whole, size = judge(rows, 1000, 1000), int(rng.integers(1, 9))
+        assert whole == judge(rows, size, 1000)
+        cut = judge(rows, size, 2)
+        assert whole.drop(["first", "settled"]) == cut.drop(["first", "settled"])
+        assert all(a or not b for a, b in zip(whole["settled"].to_pylist(), cut["settled"].to_pylist()))
