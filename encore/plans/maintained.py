@@ -14,14 +14,18 @@ its totals are stored; until then a rerun writes the same partitions again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions import as_money, year_quarter
+from encore.functions import as_money, money_sum, week_start, year_quarter
 from encore.functions.money import MONEY_DECIMAL
 from encore.operators.ordering import sorted_report
+from encore.operators.segments import level_runs
 from encore.session import materialize
 from encore.sources.tables import Store, table_path
 from encore.sources.warehouse import Warehouse
@@ -123,6 +127,49 @@ def maintain_revenue(invoice: DataFrame, changes: DataFrame, folder: str, wareho
     return totals().where((F.col("BatchDate") > START) & (F.col("Invoices") > 0)).select("BatchDate", "Report", "Label", revenue)
 
 
+def standing_invoices(invoice: DataFrame, changes: DataFrame) -> DataFrame:
+    """InvoiceDate, BillingCountry and Total of the invoices as they stand after all changes."""
+    change = F.struct("Operation", "InvoiceDate", "BillingCountry", "Total")
+    last = changes.where(~F.col("Operation").eqNullSafe("refund")).groupBy("InvoiceId").agg(F.max_by(change, F.struct("ChangedAt", "ChangeId")).alias("c"))
+    changed = last.where(~F.col("c.Operation").eqNullSafe("delete")).select("c.InvoiceDate", "c.BillingCountry", "c.Total")
+    return invoice.join(last, "InvoiceId", "left_anti").select("InvoiceDate", "BillingCountry", "Total").unionByName(changed)
+
+
+def _levels(shortest: int) -> Callable[[pa.Table], pa.Table]:
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("week")
+        week = table["week"].to_numpy().astype("datetime64[D]")
+        place = (week - week[0]).astype(int) // 7
+        values = np.zeros(place[-1] + 1)
+        values[place] = table["revenue"].to_numpy()
+        start, end = np.array(level_runs(values, shortest)).T
+        return pa.table({
+            "Country": [table["Country"][0].as_py()] * len(start),
+            "FromWeek": week[0] + 7 * start, "ToWeek": week[0] + 7 * (end - 1),
+            "MeanRevenue": np.add.reduceat(values, start) / (end - start),
+        })
+
+    return run
+
+
+def revenue_change_points(invoices: DataFrame, shortest: int = 8) -> DataFrame:
+    """The levels between which each country's weekly revenue moved, with their first and last weeks.
+
+    Revenue is summed per week first, so a task gets one row per week of a country.
+    """
+    week = F.to_date(week_start(F.col("InvoiceDate"))).alias("week")
+    weekly = (
+        invoices.where("BillingCountry is not null and InvoiceDate is not null")
+        .groupBy(F.col("BillingCountry").alias("Country"), week).agg(F.coalesce(money_sum("Total"), F.lit(0.0)).alias("revenue"))
+    )
+    return weekly.groupBy("Country").applyInArrow(_levels(shortest), "Country string, FromWeek date, ToWeek date, MeanRevenue double")
+
+
+def run_revenue_change_points(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return revenue_change_points(standing_invoices(s.invoice, s.table("invoice_change")))
+
+
 MAINTAINED_REVENUE_SQL = """
 WITH changes AS (
   SELECT DISTINCT ChangeId, InvoiceId, ChangedAt, Operation, InvoiceDate, BillingCountry, Total, CAST(ChangedAt AS DATE) AS ChangeDate
