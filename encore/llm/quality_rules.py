@@ -57,8 +57,8 @@ SPREAD = 4.0
 LEAST_REACH = 0.15
 #: Keys that one language's documents are dealt over.
 PARTS = 256
-#: A language with fewer documents has no band of its own.
-MIN_DOCS = 100
+#: With this many different documents, a language's band lies half-way between its script's and its own.
+HALF_WAY = 100
 
 
 class Tokenizer(Encoder):
@@ -184,7 +184,8 @@ def measure_quality(docs: DataFrame, vocabulary: str, bands: dict[str, Band] = B
     ``vocabulary`` is the path of a SentencePiece model with byte fallback, readable by every
     executor.  ``base_failed``: fewer than 50 words, or over half of the words in
     repeated windows of three.  ``kept``: not failed, and within the bands of its
-    script and its language.  A null text reads as empty, and so fails; documents without
+    script and its language.  A language's band narrows gradually from its script's as its documents
+    grow in number.  A null text reads as empty, and so fails; documents without
     a language share one band.
     """
     found = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("")).alias("lang")).mapInArrow(
@@ -204,14 +205,21 @@ def measure_quality(docs: DataFrame, vocabulary: str, bands: dict[str, Band] = B
         found.where("not base_failed").groupBy("lang", "least_window").agg(F.avg("chars_per_token").alias("chars_per_token"))
         .groupBy("lang")
         .agg(F.percentile_approx("chars_per_token", [0.25, 0.5, 0.75]).alias("q"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= MIN_DOCS)
-        .select("lang", F.col("q")[1].alias("middle"), F.greatest(F.lit(LEAST_REACH), SPREAD / 1.349 * (F.col("q")[2] - F.col("q")[0])).alias("reach"))
+        .select("lang", (F.col("n") / (F.col("n") + HALF_WAY)).alias("trust"), F.col("q")[1].alias("middle"), F.greatest(F.lit(LEAST_REACH), SPREAD / 1.349 * (F.col("q")[2] - F.col("q")[0])).alias("reach"))
     )
-    near = F.coalesce(F.abs(F.col("chars_per_token") - F.col("middle")) <= F.col("reach"), F.lit(True))
+    # The fewer documents a language has, the more its band gives way to its script's.
+    limits = F.create_map(*[F.lit(x) for script, band in bands.items() for x in (script, band.chars_per_token[0])]), F.create_map(
+        *[F.lit(x) for script, band in bands.items() for x in (script, band.chars_per_token[1])]
+    )
+    low, high = (
+        F.col("trust") * (F.col("middle") + side * F.col("reach")) + (1 - F.col("trust")) * limit[F.col("script")]
+        for side, limit in zip((-1, 1), limits)
+    )
+    near = F.coalesce(F.col("chars_per_token").between(low, high), F.lit(True))
     # Most documents can be in one language, so each language is dealt over several keys.
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
     usual = usual.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
-    return found.select("*", part).join(usual, ["lang", "part"], "left").withColumn("kept", ~F.col("base_failed") & fits & near).drop("middle", "reach", "part", "least_window")
+    return found.select("*", part).join(usual, ["lang", "part"], "left").withColumn("kept", ~F.col("base_failed") & fits & near).drop("trust", "middle", "reach", "part", "least_window")
 
 
 def run_quality_rules(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -1,9 +1,18 @@
 """Quality counts against plain Python over small made-up texts."""
 
+import os
 import random
 import re
 
-from encore.llm.quality_rules import run_quality_rules
+from encore.llm.pieces import MODEL_FILE
+from encore.llm.quality_rules import measure_quality, run_quality_rules
+
+
+#: For made-up texts with more long words than usual.
+LONG_WORDS = (
+    "government information development international university department education community management "
+    "environment performance technology association individual production opportunity particularly understanding"
+).split()
 
 
 def plain(text):
@@ -49,3 +58,20 @@ def test_copies_do_not_reject_other_documents(spark, tmp_path):
     spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     rows = run_quality_rules(spark, str(tmp_path)).where("not base_failed").collect()
     assert len(rows) == len(texts) and all(r.kept for r in rows)
+
+
+def test_bands_narrow_gradually(spark):
+    """A made-up outlier among ever more equal documents: its verdict changes once, and not at a fixed number of them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    rng = random.Random(4)
+    words = "The people who live near the old river often walk along its banks and talk about the weather of each day".split()
+    usual = [" ".join(rng.choices(words, k=150)) for _ in range(1500)]
+    # Longer words than the others', so more characters to a token.
+    outlier = " ".join(rng.sample(rng.choices(words, k=126) + rng.choices(LONG_WORDS, k=24), 150))
+    verdicts = []
+    for number in (0, 30, 99, 101, 1500):
+        rows = [(-1, outlier, "en"), *((i, text, "en") for i, text in enumerate(usual[:number]))]
+        kept = measure_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary)
+        verdicts.append(kept.where("doc_id = -1").first().kept)
+    assert verdicts[0] and not verdicts[-1] and verdicts == sorted(verdicts, reverse=True) and verdicts[2] == verdicts[3]
+    assert measure_quality(spark.createDataFrame([], "doc_id long, text string, lang string"), vocabulary).count() == 0
