@@ -65,6 +65,24 @@ def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     )
 
 
+def with_own_ids(docs: DataFrame, doc_id: str) -> tuple[DataFrame, str]:
+    """Documents with an id that no two rows share, and the name of that new column.
+
+    It is ``doc_id``, but rows whose id is null or stands on other rows too get numbers beyond all
+    ids below 2**62.  Only such rows make it necessary to write the documents once.
+    """
+    own = "own_id"
+    while own in docs.columns:
+        own += "_"
+    number = F.col(f"`{doc_id}`").cast("long")
+    shared = materialize(docs.groupBy(number.alias("shared")).agg(F.count(F.lit(1)).alias("n")).where("n > 1 or shared is null").select("shared"))
+    if shared.isEmpty():
+        return docs.withColumn(own, number), own
+    numbered = materialize(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), number.alias("id"), F.monotonically_increasing_id().alias("n")))
+    joined = numbered.join(shared.withColumn("again", F.lit(True)), F.col("id").eqNullSafe(F.col("shared")), "left")
+    return joined.select("row.*", F.when(F.col("again"), F.col("n") + (1 << 62)).otherwise(F.col("id")).alias(own)), own
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Blocks of the texts inside the rows' structs.
 

@@ -1,11 +1,12 @@
 """Tell acceptable documents from junk and abuse by co-training.
 
 Two classifiers see different sides of a document: one its text (words and shape), the other
-its metadata (source, language, size).  Over several rounds each labels the unlabelled
-documents it is surest of, for the other to learn from.  Both are then calibrated on
+its metadata (source, language, size).  Over several rounds each judges all unlabelled
+documents, and the other learns from the clear cases.  Both are then calibrated on
 labelled documents that neither has seen, combined, and score every document.
 
-Learning uses bounded samples (``Settings``); scoring reads all documents.
+What is learned from at once is bounded (``Settings``): a random sample of the labelled documents,
+and in each round one of the clear cases, in which copies of a text count once.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.quality_rules import SYMBOLS, per_text
@@ -29,10 +30,10 @@ class Settings:
     """Bounds of the learning samples, in documents, and how training runs."""
 
     labelled: int = 8_000
-    unlabelled: int = 3_000
+    exchanged: int = 200  # clear cases that a view hands to the other in a round
+    clear: float = 2.0  # log odds from which a case is clear
     features: int = 300  # words that the text view may use
     rounds: int = 3
-    share: float = 0.05  # of the unlabelled documents that a view labels in a round
     accept: float = 0.5
 
 
@@ -59,15 +60,19 @@ def _features(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tu
     return hashes, np.repeat(np.arange(len(rows)), np.diff(bounds)), shape, hashed
 
 
+FEATURES = "words binary, shape array<double>, meta array<long>"
+
+
+def _packed(words: np.ndarray, doc: np.ndarray, shape: np.ndarray, meta: np.ndarray, which: np.ndarray) -> list[tuple[bytes, list, list]]:
+    """Features of the chosen documents of a block; each word's hash once."""
+    edges = np.searchsorted(doc, np.stack([which, which + 1]))
+    return [(np.unique(words[a:b]).tobytes(), shape[i].tolist(), meta[i].view(np.int64).tolist()) for i, a, b in zip(which, *edges)]
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Features of sampled documents: each word's hash once."""
     for rows, data, offsets in text_blocks(batches):
-        words, doc, shape, meta = _features(rows, data, offsets)
-        own = np.split(words, np.searchsorted(doc, np.arange(1, len(rows))))
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("bad"), pa.array([np.unique(w).tobytes() for w in own]), pa.array(list(shape)), pa.array(list(meta.view(np.int64)))],
-            ["bad", "words", "shape", "meta"],
-        )
+        packed = _packed(*_features(rows, data, offsets), np.arange(len(rows)))
+        yield pa.RecordBatch.from_arrays([rows.column("bad"), *map(pa.array, zip(*packed))], ["bad", "words", "shape", "meta"])
 
 
 class View:
@@ -127,72 +132,109 @@ def newton(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 12) -> np.
 
 @dataclass
 class CoTrained:
-    text: View
-    meta: View
-    weights: np.ndarray  # of the text view, the metadata view and the constant
+    """Both views with the weights that combine them, or none if there was nothing to learn."""
+
+    text: View | None = None
+    meta: View | None = None
+    weights: np.ndarray | None = None  # of the text view, the metadata view and the constant
 
     def probability(self, text: np.ndarray, meta: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(np.clip(text, -20, 20) * self.weights[0] + np.clip(meta, -20, 20) * self.weights[1] + self.weights[2], -30, 30)))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, settings: Settings, doc_id: str, text: str) -> list:
-    """Features of the sampled documents, labelled ones first."""
-    labels = labels.groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("t"), F.min("quality").alias("q"))
-    labels = labels.select("id", F.when((F.col("t") > 0) | (F.col("q") < 1), 1.0).when(F.col("q").isNotNull(), 0.0).alias("bad")).where("bad is not null")
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
-    rate = lambda n, total: int(min(1.0, n / max(1, total)) * (1 << 40))
-    known = labels.where(place < rate(settings.labelled, labels.count()))
-    columns = [F.col(doc_id).alias("id"), F.col(text).alias("text"), *(F.col(c).cast("string").alias(c) for c in METADATA)]
-    docs = docs.select(*columns).where("id is not null")
-    # The sample's ids are bounded by the settings, so every task can have them.
-    labelled = docs.join(F.broadcast(known), "id").drop("id")
-    more = docs.where(place >= (1 << 40) - rate(settings.unlabelled, docs.count())).withColumn("bad", F.lit(None).cast("double")).drop("id")
-    return labelled.unionByName(more).mapInArrow(_describe, "bad double, words binary, shape array<double>, meta array<long>").collect()
+def odds_of(views: dict[str, View], features: tuple[np.ndarray, ...]) -> dict[str, np.ndarray]:
+    """Log odds of each document in both views."""
+    words, doc, shape, meta = features
+    return {
+        "text": views["text"].score(words, doc, shape),
+        "meta": views["meta"].score(meta.ravel(), np.repeat(np.arange(len(meta)), meta.shape[1]), shape),
+    }
+
+
+def _clear_cases(views: dict[str, View], limits: dict[float, int], clear: float):
+    """A random sample of a partition's clear cases of each view and class: those with the smallest hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[str, float], dict[int, tuple]] = {(name, bad): {} for name in views for bad in limits}
+        for rows, data, offsets in text_blocks(batches):
+            features = _features(rows, data, offsets)
+            place = RangeHash(data)(offsets[:-1], offsets[1:]).view(np.int64)
+            for name, odds in odds_of(views, features).items():
+                for bad, limit in limits.items():
+                    held = best[name, bad]
+                    sure = np.flatnonzero((odds > clear) if bad else (odds < -clear))
+                    sure = sure[np.unique(place[sure], return_index=True)[1]][:limit]
+                    if len(held) == limit:
+                        sure = sure[place[sure] < max(held, default=0)]
+                    held.update(zip(place[sure].tolist(), _packed(*features, sure)))
+                    best[name, bad] = dict(sorted(held.items(), key=lambda kept: kept[0])[:limit])
+        found = [(name, bad, at, *packed) for (name, bad), held in best.items() for at, packed in held.items()]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], ["view", "bad", "place", "words", "shape", "meta"])
+
+    return run
+
+
+class Examples:
+    """Features of documents to learn from."""
+
+    def __init__(self, rows: list):
+        self.words = [np.frombuffer(r.words, np.uint64) for r in rows]
+        self.meta = [np.array(r.meta, np.int64).view(np.uint64) for r in rows]
+        self.shape = np.array([r["shape"] for r in rows])
+        self.bad = np.array([r.bad for r in rows])
+
+    def seen_as(self, view: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        parts = self.words if view == "text" else self.meta
+        return np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts]), self.shape
 
 
 def co_train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(), doc_id: str = "doc_id", text: str = "text") -> CoTrained:
-    """Learn from ``labels`` (doc_id, quality, toxic): bad is toxic or without quality."""
-    rows = sorted(_sample(docs, labels, settings, doc_id, text), key=lambda r: (r.bad is None, bytes(r.words), r.meta))
-    bad = np.array([np.nan if r.bad is None else r.bad for r in rows])
-    if len(np.unique(bad[~np.isnan(bad)])) < 2:
-        raise ValueError("the labelled documents must hold acceptable and bad ones")
-    shape = np.array([r["shape"] for r in rows])
-    words = [np.frombuffer(r.words, np.uint64) for r in rows]
-    meta = [np.array(r.meta, np.int64).view(np.uint64) for r in rows]
-
-    def view(parts, which):
-        return np.concatenate([parts[i] for i in which]), np.repeat(np.arange(len(which)), [len(parts[i]) for i in which]), shape[which]
-
-    labelled, free = np.flatnonzero(~np.isnan(bad)), np.flatnonzero(np.isnan(bad))
-    held, learn = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-    views = {"text": (View(settings.features, True), words), "meta": (View(settings.features, False), meta)}
-    given = {name: {} for name in views}  # labels that each view has got from the other one
+    """Learn from ``labels`` (doc_id, quality, toxic): bad is toxic or without quality.
+
+    If the labelled documents aren't of both classes, or there are fewer than eight, nothing can be told
+    apart: the result then accepts every document.
+    """
+    labels = labels.groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("t"), F.min("quality").alias("q"))
+    labels = labels.select("id", F.when((F.col("t") > 0) | (F.col("q") < 1), 1.0).when(F.col("q").isNotNull(), 0.0).alias("bad")).where("bad is not null")
+    share = min(1.0, settings.labelled / max(1, labels.count()))
+    known = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+    docs = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"), *(F.col(c).cast("string").alias(c) for c in METADATA))
+    # The sample's ids are bounded by the settings, so every task can have them.
+    described = docs.join(F.broadcast(known), "id").drop("id").mapInArrow(_describe, f"bad double, {FEATURES}").collect()
+    rows = sorted(described, key=lambda r: (bytes(r.words), r.meta, r["shape"]))
+    held, learn = rows[::4], [r for i, r in enumerate(rows) if i % 4]
+    if min(len({r.bad for r in part}) for part in (held, learn)) < 2:
+        return CoTrained()
+    free = docs.join(F.broadcast(known), "id", "left_anti").drop("id")
+    many = max(1, round(settings.exchanged * float(np.mean([r.bad for r in learn]))))
+    limits = {1.0: many, 0.0: max(1, settings.exchanged - many)}  # as many of each class as the labels have
+    views = {"text": View(settings.features, True), "meta": View(settings.features, False)}
+    given: dict[str, list] = {name: [] for name in views}  # what each view has got from the other one
     for turn in range(settings.rounds + 1):
-        for name, (model, parts) in views.items():
-            extra = np.array(sorted(given[name]), np.int64)
-            which = np.concatenate([learn, extra])
-            model.fit(*view(parts, which), np.concatenate([bad[learn], [given[name][i] for i in extra.tolist()]]))
-        if turn == settings.rounds or not len(free):
-            break
-        for name, other in (("text", "meta"), ("meta", "text")):
-            model, parts = views[name]
-            odds = model.score(*view(parts, free))
-            order, count = np.argsort(odds), int(settings.share * len(free))
-            # As many of each class as the labelled documents have, and only clear cases.
-            many = int(count * bad[learn].mean())
-            sure = [(i, 1.0) for i in order[::-1][:many] if odds[i] > 2] + [(i, 0.0) for i in order[: count - many] if odds[i] < -2]
-            given[other].update({int(free[i]): label for i, label in sure})
-    scores = [np.clip(model.score(*view(parts, held)), -20, 20) for model, parts in views.values()]
-    return CoTrained(views["text"][0], views["meta"][0], newton(np.stack([*scores, np.ones(len(held))], 1), bad[held], 1e-2))
+        for name, view in views.items():
+            examples = Examples(learn + given[name])
+            view.fit(*examples.seen_as(name), examples.bad)
+        if turn < settings.rounds:
+            found = free.mapInArrow(_clear_cases(views, limits, settings.clear), f"view string, bad double, place long, {FEATURES}")
+            order = Window.partitionBy("view", "bad").orderBy("place")
+            limit = F.when(F.col("bad") > 0, limits[1.0]).otherwise(limits[0.0])
+            cases = found.dropDuplicates(["view", "bad", "place"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+            cases = sorted(cases.collect(), key=lambda r: (r.bad, r.place))
+            given = {"text": [r for r in cases if r["view"] == "meta"], "meta": [r for r in cases if r["view"] == "text"]}
+    examples = Examples(held)
+    scores = [np.clip(view.score(*examples.seen_as(name)), -20, 20) for name, view in views.items()]
+    return CoTrained(views["text"], views["meta"], newton(np.stack([*scores, np.ones(len(held))], 1), examples.bad, 1e-2))
 
 
 def _score(model: CoTrained):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            words, doc, shape, meta = _features(rows, data, offsets)
-            text = model.text.score(words, doc, shape)
-            other = model.meta.score(meta.ravel(), np.repeat(np.arange(len(rows)), meta.shape[1]), shape)
-            yield pa.RecordBatch.from_arrays([rows.column("row"), 1 - model.probability(text, other)], ["row", "quality_score"])
+            score = np.ones(len(rows))
+            if model.text is not None:
+                odds = odds_of({"text": model.text, "meta": model.meta}, _features(rows, data, offsets))
+                score -= model.probability(odds["text"], odds["meta"])
+            yield pa.RecordBatch.from_arrays([rows.column("row"), score], ["row", "quality_score"])
 
     return run
 

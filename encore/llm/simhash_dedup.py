@@ -247,11 +247,12 @@ def one_of_each_group(
     key = F.struct(number.isNull().alias("none"), number.alias("number"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
     groups = _grouped(docs.select(key.alias("id"), F.col(text).alias("text")), shingle_words, max_bits, crowd)
     first = materialize(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).agg(F.count(F.lit(1)).alias("n")))
-    kept = docs.withColumn("_key", key).join(first, "_key", "left_semi")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("_key"))
+    kept = rows.join(first, "_key", "left_semi")
     # Only repeated rows make it necessary to move the texts once more.
     if not first.where("n > 1").isEmpty():
         kept = kept.dropDuplicates(["_key"])
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return kept.select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

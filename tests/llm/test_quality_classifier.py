@@ -25,3 +25,12 @@ def test_held_out_accuracy_and_odd_rows(spark):
     scored = score_quality(odd, model).collect()
     assert len(scored) == 2 and all(0 <= r.quality_score <= 1 for r in scored)
     assert score_quality(odd.limit(0), model).count() == 0
+
+
+def test_labels_that_tell_nothing_apart(spark):
+    """Without labels, or with labels of one class, every document is accepted."""
+    docs = spark.createDataFrame([(i, f"some text {i}", "en", "s") for i in range(20)], "doc_id long, text string, lang string, source string")
+    good = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    for some_docs, labels in ((docs, good), (docs, good.limit(0)), (docs.limit(0), good)):
+        scored = score_quality(docs, co_train(some_docs, labels)).collect()
+        assert len(scored) == 20 and all(r.quality_score == 1 for r in scored)
