@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.decontamination import without_items
 from encore.llm.passage_dedup import remove_repeated_passages
+from encore.llm.passages import with_own_ids
 from encore.llm.pieces import MODEL_FILE, encode_texts
 from encore.llm.quality_classifier import Settings, co_train, score_quality
 from encore.llm.simhash_dedup import one_of_each_group
@@ -34,10 +35,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents without any stay as they are."""
-    text = F.when(F.col("n_removed") > 0, F.decode("kept", "UTF-8")).otherwise(F.col("row.text"))
-    left = remove_repeated_passages(docs).select("row.*", text.alias("_text"))
-    changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast(docs.schema["n_chars"].dataType)}
-    return left.select(*[changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
+    rows, own_id = with_own_ids(docs, "doc_id")
+    text = F.decode("kept", "UTF-8")
+    changed = {"text": text, "n_chars": F.length(text)}
+    return remove_repeated_passages(rows, doc_id=own_id).select(*[
+        F.when(F.col("n_removed") > 0, changed[f.name].cast(f.dataType)).otherwise(F.col("row")[f.name]).alias(f.name)
+        if f.name in changed else F.col("row")[f.name].alias(f.name)
+        for f in docs.schema
+    ])
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
