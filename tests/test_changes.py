@@ -6,6 +6,8 @@ import datetime as dt
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from encore.operators.asof import as_of
 from encore.operators.similarity import similar_texts
 from encore.plans import dashboard, maintained, matching, prices
@@ -79,3 +81,19 @@ def test_maintained_reports_follow_the_log(spark, duck):
         ok, message = rows_match([tuple(r) for r in wh.table(report).collect()], [(k[1], v) for k, v in last.items() if k[0] == report])
         assert ok, message
     assert dashboard.revenue_by_country(invoice).schema == wh.table("revenue_by_country").schema
+
+
+def test_as_of_compares_events_with_few_of_many_changes(spark):
+    changes = [(1, t, t, float(t)) for t in range(0, 1000, 2)] + [(2, 5, 1, None), (2, 5, 0, 9.0)]
+    events = [(i, 1, i - 3) for i in range(1010)] + [(2000, 2, 4), (2001, 2, 5), (2002, 3, 5), (2003, None, 5), (2004, 1, None), (2004, 1, None)]
+    to_time = lambda df, c: df.withColumn(c, F.timestamp_seconds(c))
+    found = as_of(
+        to_time(spark.createDataFrame(events, "EventId long, Id long, At long"), "At"),
+        to_time(spark.createDataFrame(changes, "Id long, Since long, Number long, Price double"), "Since"),
+        "Id", "At", "Since", "Number", "Price",
+    )
+    got = sorted((r.EventId, r.Price_asof) for r in found.collect())
+    want = [(i, None if i < 3 else float(min(i - 3, 998) // 2 * 2)) for i in range(1010)]
+    assert got == want + [(i, None) for i in (2000, 2001, 2002, 2003, 2004, 2004)]
+    # The events are read, and so moved, once.
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Scan ExistingRDD[EventId") == 1
