@@ -16,7 +16,7 @@ from encore.plans.loads import REJECTS_TABLE, rejects_of
 from encore.schemas import INVOICE, INVOICE_LINE, LANDING_LINE, STAGING
 from encore.session import materialize
 from encore.sources.landing import parse_landing, typed_rows
-from encore.sources.tables import table_path
+from encore.sources.tables import Store, table_path
 from encore.sources.warehouse import Warehouse
 from encore.streaming.common import (
     BATCH,
@@ -272,8 +272,7 @@ def run_stream_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_track_sales_weekly(spark: SparkSession, root: str) -> DataFrame:
-    invoice = spark.read.parquet(table_path(root, "invoice"))
-    return track_sales_weekly_stream(spark, table_path(root, "invoice_line"), invoice)
+    return track_sales_weekly_stream(spark, table_path(root, "invoice_line"), Store(spark, root).invoice)
 
 
 def run_stream_quarter_revenue_watermark(spark: SparkSession, root: str) -> DataFrame:
