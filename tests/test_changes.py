@@ -62,6 +62,14 @@ def test_similar_texts_equal_all_pairs(spark):
         assert sorted(map(tuple, similar_texts(frame(left), frame(right), "text", least).collect())) == sorted(want)
 
 
+def test_similar_texts_meet_without_their_pieces(spark):
+    """Texts that share a common piece are sorted out by bitmaps; only the rest bring their pieces."""
+    side = lambda: spark.createDataFrame([("made-up name, 1 street",)], "text string")
+    plan = similar_texts(side(), side(), "text", 0.6)._jdf.queryExecution().optimizedPlan().toString()
+    meeting = [line for line in plan.splitlines() if "Join" in line and "piece#" in line]
+    assert len(meeting) == 1 and "bit_count" in meeting[0] and "array_intersect" not in meeting[0]
+
+
 def test_maintained_reports_follow_the_log(spark, duck):
     """The log comes in three parts, and each part is applied once, on top of the stored state."""
     root, folder = data_dir(), f"{tempfile.mkdtemp()}/state"
