@@ -156,6 +156,17 @@ def test_pagerank_matches_power_iteration(spark):
         assert got[v] == pytest.approx(r[idx[v]], rel=1e-6, abs=1e-10)
 
 
+def test_pagerank_step_reads_the_baskets_once(spark, monkeypatch):
+    from encore.operators import graph
+
+    plans, write = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df))
+    baskets = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3), (3, 1), (3, 3), (4, 4)], "b long, v long")
+    ranks = {r.v: r.Rank for r in graph.basket_pagerank(baskets, "b", "v").collect()}
+    assert ranks[1] == pytest.approx(ranks[2]) == pytest.approx(ranks[3]) and ranks[4] < ranks[1]
+    assert plans[-1].count("InMemoryRelation [_b#") == 1
+
+
 def test_approx_distinct_within_bounds(spark):
     root = data_dir()
     exact = dict(duck_for(root).execute(
