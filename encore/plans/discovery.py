@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.session import materialize
@@ -31,22 +31,38 @@ def genre_sequences(purchases: DataFrame, min_share: float = 0.1) -> DataFrame:
     Sequences grow by one genre a round.  Each customer's row carries the genres discovered after the
     sequence so far, so the next round needs no join with the sales.  A sequence is followed by no
     more customers than its start, so only frequent ones go on.
+
+    There are many such rows, so they hold numbers only: the sequence's, and for each genre its own and how many
+    the customer discovered later.  In order of discovery, those are the last ones of the row.
     """
-    first = purchases.groupBy("CustomerId", "Genre").agg(F.min("InvoiceDate").alias("since"))
-    customers = materialize(first.groupBy("CustomerId").agg(F.collect_list(F.struct("since", "Genre")).alias("rest")))
+    first = materialize(purchases.groupBy("CustomerId", "Genre").agg(F.min("InvoiceDate").alias("since")))
+    names = materialize(first.select("Genre").distinct().coalesce(1).withColumn("number", F.monotonically_increasing_id()))
+    later = F.rank().over(Window.partitionBy("CustomerId").orderBy(F.desc("since"))) - 1
+    customers = materialize(
+        first.join(names, "Genre").select("CustomerId", (later * F.lit(2**32) + F.col("number")).alias("code"))
+        .groupBy("CustomerId").agg(F.sort_array(F.collect_list("code"), asc=False).alias("rest"))
+    )
     total = customers.count()
-    rows = customers.select(F.array().cast("array<string>").alias("Genres"), "rest")
+    rows = customers.select(F.lit(0).cast("long").alias("sequence"), "rest")
+    known = customers.sparkSession.range(1).select(F.col("id").alias("sequence"), F.array().cast("array<string>").alias("Genres"))
     found = []
     while True:
-        grown = rows.select("Genres", "rest", F.explode("rest").alias("next")).select(
-            F.concat("Genres", F.array("next.Genre")).alias("Genres"),
-            F.filter("rest", lambda r: r["since"] > F.col("next.since")).alias("rest"),
+        grown = rows.select("sequence", "rest", F.explode("rest").alias("code")).select(
+            "sequence", F.expr("code & 4294967295").alias("number"), F.expr("cast(shiftright(code, 32) as int)").alias("later"), "rest"
+        )
+        counts = grown.groupBy("sequence", "number").agg(F.count(F.lit(1)).alias("Customers")).where(F.col("Customers") / total >= min_share)
+        frequent = materialize(
+            counts.join(known, "sequence").join(names, "number")
+            .select("sequence", "number", F.concat("Genres", F.array("Genre")).alias("Genres"), "Customers", F.monotonically_increasing_id().alias("next"))
         )
-        frequent = materialize(grown.groupBy("Genres").agg(F.count(F.lit(1)).alias("Customers")).where(F.col("Customers") / total >= min_share))
         if frequent.isEmpty():
             break
-        found.append(frequent)
-        rows = materialize(grown.where(F.size("rest") > 0).join(frequent.select("Genres"), "Genres", "left_semi"))
+        found.append(frequent.select("Genres", "Customers"))
+        known = frequent.select(F.col("next").alias("sequence"), "Genres")
+        rows = materialize(
+            grown.where("later > 0").join(frequent.select("sequence", "number", "next"), ["sequence", "number"])
+            .select(F.col("next").alias("sequence"), F.expr("slice(rest, size(rest) - later + 1, later)").alias("rest"))
+        )
     none = customers.sparkSession.createDataFrame([], "Genres array<string>, Customers bigint")
     return reduce(DataFrame.unionByName, found[1:], none)
 

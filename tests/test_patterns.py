@@ -56,6 +56,17 @@ def test_genre_sequences_equal_a_full_count(spark):
     assert len(want) > 10 and {tuple(r.Genres): r.Customers for r in got} == want
 
 
+def test_genre_sequences_keep_numbers_only(spark, monkeypatch):
+    """The rows of each round are many, so they carry no names or dates."""
+    kept, write = [], discovery.materialize
+    monkeypatch.setattr(discovery, "materialize", lambda df: kept.append(dict(df.dtypes)) or write(df))
+    rows = [(c, dt.datetime(2024, 1, day), genre) for c in range(3) for day, genre in ((1, "A"), (2, "B"), (2, "C"), (3, "D"))]
+    got = discovery.genre_sequences(spark.createDataFrame(rows, "CustomerId long, InvoiceDate timestamp_ntz, Genre string"), 0.5).collect()
+    assert {"".join(r.Genres): r.Customers for r in got} == dict.fromkeys(("AB", "AC", "AD", "BD", "CD", "ABD", "ACD"), 3)
+    rounds = [k for k in kept if "rest" in k]
+    assert len(rounds) > 2 and all(k["rest"] == "array<bigint>" for k in rounds)
+
+
 def test_levels_equal_a_search_through_all_divisions():
     rng = np.random.default_rng(6)
     for case in range(60):
