@@ -27,3 +27,10 @@ def test_files_are_read_in_small_tasks_and_shuffles_start_with_many(spark):
     Store(spark, data_dir())
     assert spark.conf.get(names[0]) == "5m"
     spark.conf.unset(names[0])
+
+
+def test_joins_split_partitions_above_the_size_of_a_task(spark):
+    name = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    spark.conf.unset(name)
+    Store(spark, data_dir())
+    assert spark.conf.get(name) == TASK_BYTES
