@@ -10,7 +10,9 @@ side to every row, and the pair (a, b) is produced only in cell
 (bucket(a), bucket(b)).  Every pair still appears exactly once, but the
 work of one big basket is shared by many tasks.  When a minimum count is
 wanted, items in fewer baskets than that minimum are dropped before any
-pair is made, as they cannot be in a qualifying pair.
+pair is made, as they cannot be in a qualifying pair.  The items to keep are
+written first: Spark splits the rows of a very common item over tasks only if
+both sides of the join come straight from files or a shuffle.
 
 Components contract the graph into stars around each component's smallest
 vertex (large-star / small-star), writing each round's edges to the
@@ -41,7 +43,8 @@ def co_occurrence(
     """
     pairs = baskets.where(F.col(basket).isNotNull() & F.col(item).isNotNull()).select(basket, item).distinct()
     if min_baskets > 1:
-        frequent = (
+        pairs = materialize(pairs)
+        frequent = materialize(
             pairs.groupBy(item).agg(F.count(F.lit(1)).alias("_b")).where(F.col("_b") >= min_baskets).select(item)
         )
         pairs = pairs.join(frequent, item, "left_semi")

@@ -57,7 +57,8 @@ def frequent_sets(baskets: DataFrame, basket: str, item: str, least: int, size:
     Returns ``items``, sorted, and ``baskets``, their number.  Repeated rows and NULLs don't count.
     """
     rows = materialize(baskets.where(F.col(basket).isNotNull() & F.col(item).isNotNull()).select(F.col(basket).alias("b"), F.col(item).alias("i")).distinct())
-    counts = rows.groupBy("i").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    # Written too, so that the join can split the rows of a very common item over tasks.
+    counts = materialize(rows.groupBy("i").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
     whole = rows.join(counts, "i").groupBy("b").agg(F.sort_array(F.collect_list(F.struct("n", "i")))["i"].alias("items"))
     whole = whole.where(F.size("items") >= size)
     # Every item of a basket but the most common ones, with the items more common than it.

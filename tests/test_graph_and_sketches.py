@@ -21,6 +21,31 @@ def test_copurchase_pairs_match_sql(spark):
     assert_matches_sql(affinity.run_track_copurchase_pairs(spark, root), duck_for(root), affinity.TRACK_COPURCHASE_PAIRS_SQL)
 
 
+def test_rows_of_a_very_common_item_are_split_over_tasks(spark):
+    from encore.operators.graph import co_occurrence
+
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40",
+    }
+    before = {name: spark.conf.get(name, None) for name in options}
+    # Every basket holds item 0 and one of 40 others.
+    df = spark.range(40_000).selectExpr("id as b", "explode(array(0, 1 + id % 40)) as i")
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        pairs = co_occurrence(df, "b", "i", min_baskets=2)
+        got = sorted(tuple(r) for r in pairs.collect())
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert got == [(0, i, 1000) for i in range(1, 41)]
+    assert "skew=true" in plan
+
+
 def test_copurchase_pairs_split_large_baskets(spark):
     # A made-up basket of 40 items, split over a grid of cells.
     from encore.operators.graph import co_occurrence
