@@ -3,7 +3,9 @@
 import os
 import random
 
-from encore.llm.pieces import MODEL_FILE, decode_texts, encode_texts, encoder
+import numpy as np
+
+from encore.llm.pieces import MODEL_FILE, Encoder, decode_texts, encode_texts, encoder
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
@@ -49,3 +51,15 @@ def test_round_trips(spark):
     assert all(r.exact for r in encoded.collect())
     assert {r.doc_id: r.text for r in decode_texts(encoded, MODEL).collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert encode_texts(docs.limit(0), MODEL).count() == 0
+
+
+def test_ids_do_not_depend_on_the_search_for_second_bests():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    texts = ["the cat sat on the mat", "", "unbelievably ünüsual wörds", "the cat again, and new words"]
+    data = [t.encode() for t in texts]
+    block = np.frombuffer(b"".join(data), np.uint8), np.append(0, np.cumsum([len(d) for d in data]))
+    whole, plain = Encoder(path), Encoder(path, second_best=False)
+    for _ in range(2):  # the second time all words are known
+        for a, b in zip(whole.encode(*block)[:2], plain.encode(*block)[:2]):
+            assert np.array_equal(a, b)
+    assert np.isfinite(whole.score).all() and np.array_equal(whole.score, plain.score) and np.isnan(plain.loss).all()
