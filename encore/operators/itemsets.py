track_bundles: bring invoice lines to their invoice once

Symptom: On 6.9 million invoice lines the query shuffled 491 MB, though ids of the lines take about 70 MB.
Evidence: The lines moved four times (to drop repeats, to join each track's count, back to the invoice, and as parts to the task of a track) only to order each invoice's tracks by how common they are.
Fix: Only tracks on over one in 10,000 lines are ordered by count. Fewer than 10,000 can be, at any data size, so their table is small enough to send to all tasks; the lines then move to their invoice and on as parts.
Effect: at 1 GB of input CPU 3318 -> 3013 s, shuffle 4.99 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.77 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 604 -> 151 MB; at 6 GB of input CPU 18891 -> 16145 s, shuffle 32.05 -> 19.17 GB, spill 0.00 -> 0.00 GB, read 8.17 -> 4.64 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 606 -> 151 MB.

@@ -1,28 +1,39 @@
 """Closed frequent itemsets: sets of items that many baskets hold in full and that can't grow.
 
-Each set is looked for where its rarest item is: a task gets the baskets with that item, cut down to
-items more common than it.  A very common item has few or no more common ones, so it
-brings no large group of baskets to any task.
+Each set is looked for where its first item is, in an order that puts the very common items last: a task
+gets the baskets with that item, cut down to the items after it.  A very common item has few or no items after
+it, so it brings no large group of baskets to any task.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import materialize
+from encore.operators.baskets import basket_lists
+
+#: Items on a larger share of the rows than this are put last, the most common one at the very end.
+COMMON_SHARE = 1e-4
+
+_FOUND = pa.schema({"items": pa.list_(pa.int64()), "baskets": pa.int64(), "mark": pa.int64()})
 
 
 def closed_sets(baskets: list[list[int]], least: int) -> Iterator[tuple[frozenset[int], int]]:
     """Closed sets of the items that at least ``least`` baskets share, with those baskets as bits."""
-    holders: dict[int, int] = {}
+    # Most items are in too few of the baskets; they get no bits.
+    holders = {i: 0 for i, n in Counter(chain.from_iterable(baskets)).items() if n >= least}
     for number, basket in enumerate(baskets):
         for item in basket:
-            holders[item] = holders.get(item, 0) | 1 << number
-    items = [(i, bits) for i, bits in sorted(holders.items()) if bits.bit_count() >= least]
+            if item in holders:
+                holders[item] |= 1 << number
+    items = sorted(holders.items())
     open_ = [((1 << len(baskets)) - 1, -1)]
     while open_:
         bits, after = open_.pop()
@@ -40,13 +51,17 @@ def closed_sets(baskets: list[list[int]], least: int) -> Iterator[tuple[frozense
 
 def _mine(least: int, size: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
-        rarest = table["rarest"][0].as_py()
+        # In most groups too few items are in enough baskets to make up a set.
+        _, holders = np.unique(pc.list_flatten(table["others"]).to_numpy(), return_counts=True)
+        if np.count_nonzero(holders >= least) < size - 1:
+            return _FOUND.empty_table()
+        first = table["first"][0].as_py()
         names = table["name"].to_pylist()
-        found = [(sorted([rarest, *items]), bits) for items, bits in closed_sets(table["others"].to_pylist(), least) if len(items) + 1 >= size]
+        found = [(sorted([first, *items]), bits) for items, bits in closed_sets(table["others"].to_pylist(), least) if len(items) + 1 >= size]
         marks = [[names[i] for i in range(len(names)) if bits >> i & 1] for _, bits in found]
         # The sum of the baskets' random names stands for the set of baskets.
         mark = [sum(m) % 2**63 for m in marks]
-        return pa.table({"items": pa.array([s for s, _ in found], pa.list_(pa.int64())), "baskets": pa.array([len(m) for m in marks], pa.int64()), "mark": pa.array(mark, pa.int64())})
+        return pa.table({"items": [s for s, _ in found], "baskets": [len(m) for m in marks], "mark": mark}, _FOUND)
 
     return run
 
@@ -56,15 +71,12 @@ def frequent_sets(baskets: DataFrame, basket: str, item: str, least: int, size:
 
     Returns ``items``, sorted, and ``baskets``, their number.  Repeated rows and NULLs don't count.
     """
-    rows = materialize(baskets.where(F.col(basket).isNotNull() & F.col(item).isNotNull()).select(F.col(basket).alias("b"), F.col(item).alias("i")).distinct())
-    # Written too, so that the join can split the rows of a very common item over tasks.
-    counts = materialize(rows.groupBy("i").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
-    whole = rows.join(counts, "i").groupBy("b").agg(F.sort_array(F.collect_list(F.struct("n", "i")))["i"].alias("items"))
-    whole = whole.where(F.size("items") >= size)
-    # Every item of a basket but the most common ones, with the items more common than it.
-    parts = whole.select(F.xxhash64("b").alias("name"), F.posexplode("items").alias("at", "rarest"), "items").select(
-        "name", "rarest", F.expr("slice(items, at + 2, size(items))").alias("others")
+    lists = basket_lists(baskets, basket, item, COMMON_SHARE)
+    whole = lists.select("b", F.concat("rare", "common").alias("items")).where(F.size("items") >= size)
+    # Every item of a basket but the last ones, with the items after it.
+    parts = whole.select(F.xxhash64("b").alias("name"), F.posexplode("items").alias("at", "first"), "items").select(
+        "name", "first", F.expr("slice(items, at + 2, size(items))").alias("others")
     ).where(F.size("others") >= size - 1)
-    found = parts.groupBy("rarest").applyInArrow(_mine(least, size), "items array<long>, baskets long, mark long")
-    # A set whose baskets share a rarer item too was found there in full.
+    found = parts.groupBy("first").applyInArrow(_mine(least, size), "items array<long>, baskets long, mark long")
+    # A set whose baskets share an earlier item too was found there in full.
     return found.where(F.col("baskets") >= least).groupBy("baskets", "mark").agg(F.max_by("items", F.size("items")).alias("items")).select("items", "baskets")
