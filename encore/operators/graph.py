track_copurchase_pairs: shuffle lists of tracks, not pairs

Symptom: On 6.9 million invoice lines the query shuffled 683 MB, and a repeated run was stopped because an executor took over 3000 MB.
Evidence: The lines moved six times before any pair was made (repeats, counts, sizes and both sides of a join of the invoices with themselves); then 22.9 million pairs moved one by one, 283 MB.
Fix: Lines move to their invoice once. Each track of it takes a list of the tracks after it to its task, and the pairs are made and counted there. Tracks on over one in 1,000 lines come last, and their lists are dealt out over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1464 -> 768 s, shuffle 6.89 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.77 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 705 -> 471 MB; at 6 GB of input CPU 7092 -> 3163 s, shuffle 44.30 -> 18.01 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 4.64 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 707 -> 403 MB.

@@ -1,18 +1,13 @@
 """Co-occurrence graphs and iterative graph algorithms on DataFrames.
 
 Co-occurrence.  Items that share a basket (tracks or artists on one
-invoice) are linked, weighted by the number of shared baskets.  Counting a
-pair needs the pair, so small baskets are self-joined on the basket id.  A
-basket larger than ``split_above`` items would put a quadratic amount of
-work into one task, so its items are spread over a grid: each item gets a
-bucket, the left side is copied to every column of the grid and the right
-side to every row, and the pair (a, b) is produced only in cell
-(bucket(a), bucket(b)).  Every pair still appears exactly once, but the
-work of one big basket is shared by many tasks.  When a minimum count is
-wanted, items in fewer baskets than that minimum are dropped before any
-pair is made, as they cannot be in a qualifying pair.  The items to keep are
-written first: Spark splits the rows of a very common item over tasks only if
-both sides of the join come straight from files or a shuffle.
+invoice) are linked, weighted by the number of shared baskets.  A basket
+gives one list per item, of the items after it, and the pairs are made and
+counted where the lists of an item meet: in a shuffle, an id in a list takes
+much less room than a pair.  Very common items come last in each basket, so
+few items are after them, and their lists are dealt out over tasks.  The
+lists of a basket of more than ``split_above`` items are quadratic in its
+size, so ranges of that many items go to tasks of their own.
 
 Components contract the graph into stars around each component's smallest
 vertex (large-star / small-star), writing each round's edges to the
@@ -26,8 +21,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.baskets import basket_lists
 from encore.session import materialize
 
+#: Items on a larger share of the rows than this count as very common.
+COMMON_SHARE = 1e-3
+
+#: Parts into which the baskets of a very common item are dealt.
+COMMON_TASKS = 100
+
 
 def co_occurrence(
     baskets: DataFrame,
@@ -41,38 +43,25 @@ def co_occurrence(
     ``baskets`` holds (basket, item) rows; repeats are ignored.  Only pairs
     in at least ``min_baskets`` baskets are returned.
     """
-    pairs = baskets.where(F.col(basket).isNotNull() & F.col(item).isNotNull()).select(basket, item).distinct()
-    if min_baskets > 1:
-        pairs = materialize(pairs)
-        frequent = materialize(
-            pairs.groupBy(item).agg(F.count(F.lit(1)).alias("_b")).where(F.col("_b") >= min_baskets).select(item)
-        )
-        pairs = pairs.join(frequent, item, "left_semi")
-    sizes = pairs.groupBy(basket).agg(F.count(F.lit(1)).alias("_size"))
-    sized = pairs.join(sizes, basket)
-    # Cells per side of the grid of a large basket: enough that a cell holds
-    # about split_above items from each side.
-    grid = F.ceil(F.col("_size") / F.lit(split_above)).cast("int")
-    cells = sized.select(basket, item, grid.alias("_g"), F.pmod(F.xxhash64(item), grid).cast("int").alias("_bucket"))
-    left = cells.select(
-        basket,
-        F.col(item).alias("_item_a"),
-        F.col("_bucket").alias("_row"),
-        F.explode(F.sequence(F.lit(0), F.col("_g") - 1)).alias("_col"),
+    lists = basket_lists(baskets, basket, item, COMMON_SHARE).select("b", F.size("rare").alias("rare"), F.concat("rare", "common").alias("items"))
+    small = lists.where(F.size("items") <= split_above).withColumn("start", F.lit(1))
+    large = lists.where(F.size("items") > split_above).withColumn(
+        "start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(split_above)))
     )
-    right = cells.select(
-        basket,
-        F.col(item).alias("_item_b"),
-        F.col("_bucket").alias("_col"),
-        F.explode(F.sequence(F.lit(0), F.col("_g") - 1)).alias("_row"),
+    places = small.unionByName(large.repartition("b", "start")).select(
+        "*", F.posexplode(F.slice("items", F.col("start"), F.lit(split_above))).alias("at", "one")
     )
-    joined = left.join(right, [basket, "_row", "_col"]).where(F.col("_item_a") < F.col("_item_b"))
-    counts = joined.groupBy(F.col("_item_a").alias("A"), F.col("_item_b").alias("B")).agg(
-        F.count(F.lit(1)).alias("Baskets")
+    # The baskets of a very common item are dealt out; those of another item meet in one task.
+    deal = F.when(F.col("start") + F.col("at") > F.col("rare"), F.pmod(F.xxhash64("b"), F.lit(COMMON_TASKS)))
+    after = places.select("one", deal.alias("deal"), F.expr("slice(items, start + at + 1, size(items))").alias("others"))
+    pairs = after.where(F.size("others") > 0).repartition("one", "deal").select("one", "deal", F.explode("others").alias("other"))
+    counts = pairs.groupBy("one", "deal", "other").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        counts.where(F.col("deal").isNotNull() | (F.col("n") >= min_baskets))
+        .groupBy(F.least("one", "other").alias("A"), F.greatest("one", "other").alias("B"))
+        .agg(F.sum("n").alias("Baskets"))
+        .where(F.col("Baskets") >= min_baskets)
     )
-    if min_baskets > 1:
-        counts = counts.where(F.col("Baskets") >= min_baskets)
-    return counts
 
 
 def _min_neighbour(edges: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def playlist_overlap(playlist_track: DataFrame) -> DataFrame:
     """Pairs of playlists sharing tracks, with the shared count and Jaccard similarity.
 
     Each track is a basket of the playlists holding it, so the pairs come
-    from the co-occurrence operator (large baskets split over a grid); the
+    from the co-occurrence operator (large baskets spread over tasks); the
     sizes of the two playlists are joined on by id.
     """
     members = playlist_track.where(F.col("PlaylistId").isNotNull() & F.col("TrackId").isNotNull())

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from encore.operators import baskets, itemsets
+from encore.operators import baskets, graph, itemsets
 from encore.operators.baskets import basket_lists
 
 
@@ -57,3 +57,23 @@ def test_sets_move_the_rows_once(spark, rows, monkeypatch):
     monkeypatch.setattr(baskets, "materialize", lambda df: kept.append((df.columns, shuffles(df))) or write(df))
     sets = itemsets.frequent_sets(spark.createDataFrame(rows, "basket long, item long"), "basket", "item", 4, 3)
     assert kept == [(["i", "n"], 1), (["i", "n"], 0)] and shuffles(sets) == 3
+
+
+@pytest.mark.parametrize("share, split_above", [(0.0, 1000), (0.1, 1000), (1.0, 1000), (1.0, 3), (0.1, 2)])
+def test_pairs_do_not_depend_on_what_is_common(spark, rows, share, split_above, monkeypatch):
+    monkeypatch.setattr(graph, "COMMON_SHARE", share)
+    pairs = graph.co_occurrence(spark.createDataFrame(rows, "basket long, item long"), "basket", "item", 3, split_above)
+    held = {}
+    for b, i in rows:
+        if b is not None and i is not None:
+            held.setdefault(b, set()).add(i)
+    want = Counter(p for items in held.values() for p in combinations(sorted(items), 2))
+    got = pairs.collect()
+    assert len(got) == len({(r.A, r.B) for r in got}) and {(r.A, r.B): r.Baskets for r in got} == {p: n for p, n in want.items() if n >= 3}
+
+
+def test_pairs_are_made_after_the_shuffle(spark, rows):
+    """A list of ids takes much less room in a shuffle than a row for each pair."""
+    pairs = graph.co_occurrence(spark.createDataFrame(rows, "basket long, item long"), "basket", "item", 3)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert -1 < plan.find("explode(others") < plan.find("Exchange hashpartitioning(one")
