@@ -74,16 +74,25 @@ def customer_identity(customers: DataFrame) -> DataFrame:
     return persons.join(sizes, "PersonId").select("CustomerId", "PersonId", "Ids")
 
 
-def _new_and_known(base: DataFrame, rows: DataFrame, table: StagingTable) -> DataFrame:
-    """Distinct delivered ids per delivery, split into those it brought first and known ones."""
+def _arrived(rows: DataFrame, table: StagingTable) -> DataFrame:
+    """Distinct delivered ids per delivery."""
+    key = F.col(table.columns[0].name)
+    return rows.where(key.isNotNull()).select(key, delivery_date(F.col("FileName")).alias("DeliveryDate")).distinct()
+
+
+def _stored(base: DataFrame, arrived: DataFrame, table: StagingTable) -> DataFrame:
+    """The delivered ids that the table held before."""
+    key = table.columns[0].name
+    return base.select(key).join(arrived, key, "left_semi").distinct()
+
+
+def _new_and_known(stored: DataFrame, arrived: DataFrame, table: StagingTable) -> DataFrame:
+    """Number of delivered ids per delivery: those it brought first and known ones."""
     key = table.columns[0].name
-    arrived = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("_id"), delivery_date(F.col("FileName")).alias("DeliveryDate"))
-    first = arrived.groupBy("_id").agg(F.min("DeliveryDate").alias("_first"))
-    # The stored ids are cut down to the delivered ones first; those are few.
-    stored = base.select(F.col(key).alias("_id")).join(first, "_id", "left_semi").distinct().withColumn("_stored", F.lit(True))
+    first = arrived.groupBy(key).agg(F.min("DeliveryDate").alias("_first"))
     new = (F.col("DeliveryDate") == F.col("_first")) & F.col("_stored").isNull()
     return (
-        arrived.distinct().join(first, "_id").join(stored, "_id", "left")
+        arrived.join(first, key).join(stored.withColumn("_stored", F.lit(True)), key, "left")
         .groupBy("DeliveryDate", F.lit(table.name).alias("TableName"))
         .agg(F.count_if(new).alias("NewIds"), F.count_if(~new).alias("KnownIds"))
     )
@@ -98,20 +107,23 @@ def incremental_refresh(tables: dict[str, DataFrame], lines: DataFrame, warehous
     """
     parsed = materialize(parse_landing(lines, list(DELIVERED)))
     rows = {t: typed_rows(parsed, t, with_position=True) for t in DELIVERED}
+    arrived = {t.stored: _arrived(rows[t], t) for t in DELIVERED}
+    # The stored tables are large and searched for the delivered ids once, for the update and for the log.
+    known = warehouse.run_together({t.stored: lambda t=t: materialize(_stored(tables[t.stored], arrived[t.stored], t)) for t in DELIVERED})
 
     def updated(table: StagingTable) -> DataFrame:
         quarantine(parsed.where(F.col("TableName") == table.name), table, warehouse)
         base = tables[table.stored].select(*table.column_names)
         if table is CUSTOMER:
             return warehouse.replace(table.name, upsert_customers(base, rows[table].where("CustomerId is not null")))
-        return warehouse.replace(table.name, base.unionByName(new_rows(base, rows[table], table).select(*table.column_names)))
+        return warehouse.replace(table.name, base.unionByName(new_rows(known[table.stored], rows[table], table).select(*table.column_names)))
 
     stored = warehouse.run_together({t.stored: partial(updated, t) for t in DELIVERED})
     build_star(tables | stored, warehouse)
 
     place = [delivery_date(F.col("FileName")).alias("DeliveryDate"), file_table_name(F.col("FileName")).alias("TableName")]
     files = lines.select(*place).where(F.col("TableName").isin([t.name for t in DELIVERED])).distinct()
-    ids = reduce(DataFrame.unionByName, [_new_and_known(tables[t.stored], rows[t], t) for t in DELIVERED])
+    ids = reduce(DataFrame.unionByName, [_new_and_known(known[t.stored], arrived[t.stored], t) for t in DELIVERED])
     rejected = parsed.where("Reason is not null").groupBy(*place).agg(F.count(F.lit(1)).alias("Rejected"))
     keys = ["DeliveryDate", "TableName"]
     return files.join(ids, keys, "left").join(rejected, keys, "left").na.fill(0, ["NewIds", "KnownIds", "Rejected"])

@@ -104,6 +104,28 @@ def test_incremental_refresh_counts_and_tables(spark):
     assert sorted(map(tuple, deliveries.run_incremental_refresh(spark, root).collect())) == first
 
 
+def test_refresh_searches_the_stored_table_once(spark):
+    """Made-up tables and deliveries with repeated and missing ids, a bad line and a file without rows."""
+    folder = tempfile.mkdtemp()
+    tables = {t.stored: spark.createDataFrame([], t.schema) for t in STAGING}
+    held = [(1, 1, 1, 1.0, 1), (1, 1, 1, 1.0, 1), (2, 1, 1, 1.0, 1), (None, 1, 1, 1.0, 1)]
+    spark.createDataFrame(held, BY_NAME["InvoiceLine"].schema).write.parquet(f"{folder}/lines")
+    tables["invoice_line"] = spark.read.parquet(f"{folder}/lines")
+    files = {
+        "2025-01-06/000/InvoiceLine.csv": ["1,7,7,1,1", "5,7,7,1,1", "5,8,8,1,1", ",7,7,1,1", "6,7"],
+        "2025-01-13/000/InvoiceLine.csv": ["5,9,9,1,1", "", "6,9,9,1,1"],
+        "2025-01-13/000/Track.csv": [],
+    }
+    lines = [(name, at, line) for name, data in files.items() for at, line in enumerate(["header", *data], 1)]
+    wh = Warehouse(spark, "refresh_test", tempfile.mkdtemp())
+    log = deliveries.incremental_refresh(tables, spark.createDataFrame(lines, "FileName string, LineNumber long, Line string"), wh)
+    first, second = dt.date(2025, 1, 6), dt.date(2025, 1, 13)
+    assert sorted(map(tuple, log.collect())) == [(first, "InvoiceLine", 1, 1, 1), (second, "InvoiceLine", 1, 1, 0), (second, "Track", 0, 0, 0)]
+    assert sorted(map(repr, map(tuple, wh.table("InvoiceLine").collect()))) == sorted(map(repr, [*held, (5, 7, 7, 1.0, 1), (6, 9, 9, 1.0, 1)]))
+    # The log needs the delivered ids that were stored, not the stored table again.
+    assert log.inputFiles() and not any("/lines/" in file for file in log.inputFiles())
+
+
 def test_folder_load(spark):
     # Made-up files: quotes, rejects, blank lines, both line ends and none at the end of a file.
     folder = Path(tempfile.mkdtemp()) / "in box+1%"
